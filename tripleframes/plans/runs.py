@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tripleframes import vocab
 from tripleframes.functions.keys import clean_key, schema_target
-from tripleframes.operators import clean, documents, grouping, inference, patterns
-from tripleframes.operators.limits import bounded
+from tripleframes.operators import clean, documents, grouping, inference, patterns, profiles, reach
+from tripleframes.operators.limits import bounded, page_plan
 from tripleframes.plans.settings import JobSettings, read_settings
 from tripleframes.plans.sources import cleaning_audit, describe_source, job_solutions
-from tripleframes.session import cut_lineage
+from tripleframes.session import cut_lineage, work_dir
 from tripleframes.tables import Tables
 
 ORG_INDEX = "org_index"
@@ -311,3 +311,210 @@ def datatype_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     j, sol = org_solutions(spark, folder)
     return inference.datatype_conflicts(sol, j.excluded_features)
 
+
+
+# Profiles and reachability -------------------------------------------------
+
+def _graph_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = Tables(spark, folder)
+    return {name: t[name] for name in ("entity_graph", "alt_graph")}
+
+
+def predicate_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.predicate_usage(_graph_tables(spark, folder))
+
+
+def approx_distinct_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_distinct_subjects(_graph_tables(spark, folder))
+
+
+def approx_subject_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    _, sol = org_solutions(spark, folder)
+    return profiles.subject_size_quantiles(grouping.subject_sizes(sol))
+
+
+def neighbour_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    tables, j = job(spark, folder, ORG_INDEX)
+    s = j.source(1)
+    t = tables.graph_table(s.graph_table)
+    return profiles.neighbour_fanout(
+        patterns.member_edges(t, s.class_iri, s.membership_predicate), t)
+
+
+def k_hop_neighbours(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame:
+    tables, j = job(spark, folder, ORG_INDEX)
+    s = j.source(0)
+    t = tables.graph_table(s.graph_table)
+    starts = patterns.class_members(t, s.class_iri, s.membership_predicate) \
+        .withColumnRenamed("subject", "node")
+    return reach.k_hop(starts, reach.node_edges(patterns.graph(t)), max_hops) \
+        .select("node", F.col("hop").cast("int").alias("hop"))
+
+
+def sameas_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.sameas_clusters(list(_graph_tables(spark, folder).values()))
+
+
+def _source_counts(tables: Tables, sources) -> DataFrame:
+    from functools import reduce
+    from tripleframes.plans.sources import raw_solutions
+    frames = [
+        raw_solutions(tables.graph_table(s.graph_table), s).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("solutions")
+        ).select(F.lit(s.job_name).alias("job_name"),
+                 F.lit(s.source_rank).cast("int").alias("source_rank"), "solutions")
+        for s in sources
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def pattern_count(spark: SparkSession, folder: str) -> DataFrame:
+    tables, jobs = settings(spark, folder)
+    return _source_counts(tables, [s for j in jobs.values() for s in j.sources])
+
+
+def scan_page_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages per configured query; the solution count is only computed for
+    sources without a row limit, as a scan would."""
+    tables, jobs = settings(spark, folder)
+    sources = [s for j in jobs.values() for s in j.sources]
+    need = [s for s in sources if s.row_limit is None]
+    rows = [(s.job_name, s.source_rank, s.row_limit, s.page_size) for s in sources]
+    conf = spark.createDataFrame(
+        rows, "job_name string, source_rank int, row_limit bigint, page_size int")
+    if need:
+        counts = _source_counts(tables, need)
+        conf = conf.join(counts, ["job_name", "source_rank"], "left")
+    else:
+        conf = conf.withColumn("solutions", F.lit(None).cast("long"))
+    return page_plan(conf)
+
+
+def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Validate both graph files against the declared schema; write good
+    rows to ``<out>/validated/<table>`` and the rest, with their reason, to
+    ``<out>/quarantine/<table>``; return row counts per reason."""
+    import os
+    from functools import reduce
+    from tripleframes.schema import GRAPH_TABLE
+    from tripleframes.tables import table_path
+    out = out or work_dir(spark, "load_graph_files")
+    counts = []
+    for name in ("entity_graph", "alt_graph"):
+        path = table_path(folder, name)
+        found = spark.read.parquet(path).schema
+        if [(f.name, f.dataType) for f in found] != [(f.name, f.dataType) for f in GRAPH_TABLE]:
+            raise ValueError(f"{path}: schema {found.simpleString()} differs from "
+                             f"{GRAPH_TABLE.simpleString()}")
+        checked = profiles.load_validation(spark.read.schema(GRAPH_TABLE).parquet(path))
+        checked.filter(F.col("reason") == "ok").drop("reason").write.mode("errorifexists") \
+            .parquet(os.path.join(out, "validated", name))
+        checked.filter(F.col("reason") != "ok").write.mode("errorifexists") \
+            .parquet(os.path.join(out, "quarantine", name))
+        counts.append(checked.groupBy("reason").agg(F.count("*").cast("long").alias("rows"))
+                      .select(F.lit(name).alias("table_name"), "reason", "rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+# Whole jobs, sinks and snapshots -------------------------------------------
+
+def _build(spark: SparkSession, folder: str, name: str, out: str | None = None, enrich=None):
+    from tripleframes.plans.build import build_job
+    from tripleframes.sinks.bulk import BulkFileSink
+    tables, j = job(spark, folder, name)
+    sink = BulkFileSink(out or work_dir(spark, name))
+    return build_job(spark, tables, j, sink, enrich=enrich), sink
+
+
+def build_org_index(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _build(spark, folder, ORG_INDEX)
+    return result.documents
+
+
+def build_people_index(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _build(spark, folder, PEOPLE_INDEX)
+    return result.documents
+
+
+def build_dev_sample(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _build(spark, folder, DEV_SAMPLE)
+    return result.documents
+
+
+def build_graph(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every job named in the settings, each written to its own targets
+    under one output folder; documents of all jobs with their job name."""
+    from functools import reduce
+    from tripleframes.plans.build import build_job
+    from tripleframes.sinks.bulk import BulkFileSink
+    tables, jobs = settings(spark, folder)
+    sink = BulkFileSink(out or work_dir(spark, "build_graph"))
+    frames = [
+        build_job(spark, tables, jobs[name], sink).documents
+        .select(F.lit(name).alias("job_name"), "*")
+        for name in sorted(jobs)
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """org_index built with an enrichment that folds twin predicate
+    spellings into one canonical IRI before grouping."""
+    from tripleframes.plans.enrich import canonical_predicates
+    result, _ = _build(spark, folder, ORG_INDEX, enrich=canonical_predicates)
+    return result.documents
+
+
+def write_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Build org_index into bulk files and read the documents back:
+    ``(target, id, doc)``."""
+    from tripleframes.sinks.bulk import read_bulk_target
+    result, sink = _build(spark, folder, ORG_INDEX)
+    _, j = job(spark, folder, ORG_INDEX)
+    return read_bulk_target(spark, sink.root, j.document_target)
+
+
+def write_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Build org_index and read the schema documents back: ``(target,
+    name, key, datatype)``."""
+    from tripleframes.functions.keys import schema_target_py
+    from tripleframes.sinks.bulk import read_bulk_target
+    result, sink = _build(spark, folder, ORG_INDEX)
+    _, j = job(spark, folder, ORG_INDEX)
+    docs = read_bulk_target(spark, sink.root, schema_target_py(j.document_target))
+    parsed = docs.select("target", F.from_json(
+        "doc", "name string, propertiesDefinition map<string,string>").alias("d"))
+    return parsed.select("target", F.col("d.name").alias("name"),
+                         F.explode_outer("d.propertiesDefinition").alias("key", "datatype"))
+
+
+def _upsert_run(spark: SparkSession, folder: str):
+    from tripleframes.operators import snapshots
+    result, sink = _build(spark, folder, ORG_INDEX)
+    old = Tables(spark, folder)["indexed_documents"]
+    merged = snapshots.upsert(old, result.documents)
+    out = work_dir(spark, "index_snapshot")
+    merged.write.mode("errorifexists").parquet(out)
+    return result, old, out
+
+
+def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert org_index documents into the previous snapshot, written to a
+    new location; ``(id, origin, type)`` per document of the result."""
+    from tripleframes.operators import snapshots
+    result, old, out = _upsert_run(spark, folder)
+    return snapshots.upsert_summary(old, result.documents)
+
+
+def rebuild_upsert_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild org_index, upsert into the previous snapshot (written to a
+    new location), and return the merged documents flat with their origin."""
+    from tripleframes.operators import snapshots
+    result, old, out = _upsert_run(spark, folder)
+    return snapshots.upsert_rows(old, result.documents)
+
+
+def document_diff(spark: SparkSession, folder: str) -> DataFrame:
+    from tripleframes.operators import snapshots
+    return snapshots.document_diff(Tables(spark, folder)["indexed_documents"],
+                                   subject_documents(spark, folder))

@@ -518,3 +518,89 @@ def document_diff(spark: SparkSession, folder: str) -> DataFrame:
     from tripleframes.operators import snapshots
     return snapshots.document_diff(Tables(spark, folder)["indexed_documents"],
                                    subject_documents(spark, folder))
+
+
+# Recorded endpoint pages ---------------------------------------------------
+
+def decode_terms(spark: SparkSession, folder: str) -> DataFrame:
+    from tripleframes.sources import pages
+    return pages.decode_terms(Tables(spark, folder)["result_pages"])
+
+
+def project_triples(spark: SparkSession, folder: str) -> DataFrame:
+    from tripleframes.sources import pages
+    return pages.project_triples(Tables(spark, folder)["result_pages"])
+
+
+def page_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from tripleframes.sources import pages
+    return pages.page_fetch_audit(Tables(spark, folder)["result_pages"])
+
+
+def ingest_result_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ingest the recorded pages into ``triples``, ``quarantine`` and
+    ``missing_pages`` tables under a fresh folder; return the triples."""
+    from tripleframes.sources import pages
+    return pages.ingest(spark, Tables(spark, folder)["result_pages"],
+                        out or work_dir(spark, "ingest_result_pages"))
+
+
+def resume_page_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The page ingest in restartable batches; pass the same ``out`` again
+    to resume a stopped run."""
+    from tripleframes.sources import pages
+    return pages.resumable_ingest(spark, Tables(spark, folder)["result_pages"],
+                                  out or work_dir(spark, "resume_page_ingest"),
+                                  pages_per_batch=8)
+
+
+# Streams -------------------------------------------------------------------
+
+def _table_glob(folder: str, name: str) -> str:
+    # A file stream reads folders or globs; the braces make a glob that
+    # matches exactly this table's file (or folder of files).
+    return f"{folder.rstrip('/')}/{name}.{{parquet}}"
+
+
+def stream_triple_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from tripleframes.streaming import jobs
+    out = out or work_dir(spark, "stream_triple_counts")
+    stream = jobs.file_stream(spark, _table_glob(folder, "entity_graph"), jobs.GRAPH_TABLE)
+    jobs.start_triple_counts(stream, out)
+    return jobs.triple_counts_view(spark, out)
+
+
+def stream_page_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from tripleframes.streaming import jobs
+    out = out or work_dir(spark, "stream_page_ingest")
+    jobs.start_page_ingest(jobs.pages_stream(spark, _table_glob(folder, "result_pages")), out)
+    return jobs.page_ingest_view(spark, out)
+
+
+def org_documents_builder(spark: SparkSession, folder: str):
+    """A function from graph tables to org_index documents, with the
+    settings read once from ``folder``."""
+    from tripleframes.plans.sources import job_solutions
+    _, j = job(spark, folder, ORG_INDEX)
+
+    class _Graphs:
+        def __init__(self, tables):
+            self.tables = tables
+
+        def graph_table(self, name):
+            return self.tables[name]
+
+    def build(tables: dict[str, DataFrame]) -> DataFrame:
+        sol = cut_lineage(job_solutions(spark, _Graphs(tables), j))
+        return documents.subject_documents(sol, j.excluded_features)
+
+    return build
+
+
+def stream_subject_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from tripleframes.streaming import jobs
+    out = out or work_dir(spark, "stream_subject_documents")
+    stream = jobs.graph_stream(spark, {n: _table_glob(folder, n)
+                                       for n in ("entity_graph", "alt_graph")})
+    jobs.start_subject_documents(stream, org_documents_builder(spark, folder), out)
+    return jobs.served_documents(spark, out)

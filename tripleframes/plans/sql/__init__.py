@@ -4,7 +4,8 @@ Each ``<job>.sql`` states in plain SQL (DuckDB dialect, tables registered
 as views under their names) what the Spark job of the same name returns.
 The tests run both and compare. ``{solutions:<job>}`` in a file stands for
 the shared CTEs of ``job_solutions.sql`` for that job, and
-``{solutions:<job>:<rank>,...}`` for some of its sources only.
+``{solutions:<job>:<rank>,...}`` for some of its sources only;
+``{include:<name>}`` stands for the whole query of ``<name>.sql``.
 """
 
 from __future__ import annotations
@@ -27,4 +28,5 @@ def load(name: str) -> str:
         ranks = f" AND source_rank IN ({m.group(2)})" if m.group(2) else ""
         return shared.replace("{job}", m.group(1)).replace("{ranks}", ranks)
 
+    text = re.sub(r"\{include:(\w+)\}", lambda m: load(m.group(1)), text)
     return re.sub(r"\{solutions:(\w+)(?::([\d,]+))?\}", expand, text)

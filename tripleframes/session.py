@@ -65,14 +65,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and read it back.
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and
+    read it back.
 
     Used where a plan is read twice and both reads must see the same rows,
-    and where a retried stage must not recompute a long chain.
+    and where a retried stage must not recompute a long chain. Parquet keeps
+    the copy columnar and compressed, and the read-back is vectorised.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(app_name: str = "tripleframes", cores: int | str = "*", **conf) -> SparkSession:

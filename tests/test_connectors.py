@@ -111,7 +111,7 @@ def test_target_required_and_null_ids_rejected(spark):
     with pytest.raises(ValueError):
         bulk.write_bulk_files(bulk.document_json(_docs(spark)), root, "")
     bad = spark.createDataFrame([(None, "{}")], "id string, doc string")
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="null id"):
         bulk.write_bulk_files(bad, root, "x/y")
 
 

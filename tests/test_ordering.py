@@ -30,8 +30,10 @@ def brute(rows):
        st.integers(min_value=1, max_value=7))
 def test_weighted_positions_match_brute_force(spark, rows, parts):
     df = spark.createDataFrame(rows, "g string, v string, n long").repartition(parts)
-    got = ordered_positions(df, ["g"], [F.col("v").alias("k")], weight_col="n")
-    assert sorted(tuple(r) for r in got.select("g", "v", "pos").collect()) == brute(rows)
+    for hot_rows in (0, 10, 1_000_000):  # every group large, some large, none large
+        got = ordered_positions(df, ["g"], [F.col("v").alias("k")], weight_col="n",
+                                hot_group_rows=hot_rows)
+        assert sorted(tuple(r) for r in got.select("g", "v", "pos").collect()) == brute(rows)
 
 
 def test_hot_group_and_copies_spread_over_tasks(spark):
@@ -39,7 +41,7 @@ def test_hot_group_and_copies_spread_over_tasks(spark):
     rows = [("hot" if i % 2 else f"g{i % 50}", "copy" if i % 3 == 0 else f"v{random.randint(0, 99)}")
             for i in range(6000)]
     df = spark.createDataFrame(rows, "g string, v string").repartition(5)
-    got = ordered_positions(df, ["g"], [F.col("v").alias("k")])
+    got = ordered_positions(df, ["g"], [F.col("v").alias("k")], hot_group_rows=100)
     want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("v")) - 1)
                          .cast("int"))
     assert sorted(got.collect()) == sorted(want.collect())

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tripleframes import vocab
 from tripleframes.functions.keys import GROUP_SUFFIXES, clean_key, in_group
 from tripleframes.operators.grouping import flat_solutions, subject_type, value_order
+from tripleframes.operators.joins import bounded_broadcast
 from tripleframes.operators.ordering import ordered_positions
+from tripleframes.session import cut_lineage
 
 NONE_TYPE = "none"
 
@@ -43,8 +45,11 @@ def winning_predicates(candidates: DataFrame) -> DataFrame:
 def weighted_features(solutions: DataFrame, excluded: list[str] | tuple = ()) -> DataFrame:
     """Feature values in weighted form, before positions: ``(id, key,
     value, source_rank, kind, datatype, lang, n)``."""
-    winners = winning_predicates(feature_predicates(solutions, excluded))
     lit = flat_solutions(solutions).filter(F.col("kind") == vocab.LITERAL)
+    if excluded:
+        lit = lit.filter(~F.col("predicate").isin(list(excluded)))
+    winners = (lit.groupBy("subject", clean_key("predicate").alias("key"))
+               .agg(F.min("predicate").alias("predicate")))
     return lit.join(winners, ["subject", "predicate"], "inner").select(
         F.col("subject").alias("id"), "key", "value", "source_rank", "kind", "datatype", "lang", "n"
     )
@@ -52,7 +57,11 @@ def weighted_features(solutions: DataFrame, excluded: list[str] | tuple = ()) ->
 
 def literal_features(solutions: DataFrame, excluded: list[str] | tuple = ()) -> DataFrame:
     """``(id, key, pos, value)``: feature values in value order."""
-    wf = weighted_features(solutions, excluded)
+    return number_features(weighted_features(solutions, excluded))
+
+
+def number_features(wf: DataFrame) -> DataFrame:
+    """Positions of weighted feature values within each field."""
     numbered = ordered_positions(wf, ["id", "key"], value_order(), pos_col="pos", weight_col="n")
     return numbered.select("id", "key", "pos", "value")
 
@@ -82,7 +91,12 @@ def subject_documents(solutions: DataFrame, excluded: list[str] | tuple = ()) ->
 def search_group(solutions: DataFrame, excluded: list[str] | tuple, suffix: str) -> DataFrame:
     """``(id, pos, value)``: values of a document's fields whose names end
     in ``suffix`` (case-sensitive), sorted by code point, repeats kept."""
-    wf = weighted_features(solutions, excluded).filter(in_group("key", suffix))
+    return group_values(weighted_features(solutions, excluded), suffix)
+
+
+def group_values(wf: DataFrame, suffix: str) -> DataFrame:
+    """Search-group positions from weighted feature values."""
+    wf = wf.filter(in_group("key", suffix))
     numbered = ordered_positions(
         wf.select("id", "value", "n"), ["id"], [F.col("value").alias("_o_value")],
         pos_col="pos", weight_col="n",
@@ -102,11 +116,13 @@ def search_index_documents(solutions: DataFrame, excluded: list[str] | tuple = (
     """Documents as indexed, flat: ``(id, type, field, key, pos, value)``
     with field ``features``, ``labelsGroup`` or ``namesGroup``."""
     types = document_types(solutions)
-    docs = assemble_documents(types, literal_features(solutions, excluded)).select(
+    # The feature values feed three numberings; materialise them once.
+    wf = cut_lineage(weighted_features(solutions, excluded), "features")
+    docs = assemble_documents(types, number_features(wf)).select(
         "id", "type", F.lit("features").alias("field"), "key", "pos", "value")
     out = docs
     for field, suffix in GROUP_SUFFIXES.items():
-        grp = search_group(solutions, excluded, suffix).join(types, "id").select(
+        grp = group_values(wf, suffix).join(types, "id").select(
             "id", "type", F.lit(field).alias("field"), F.lit(None).cast("string").alias("key"),
             "pos", "value")
         out = out.unionByName(grp)
@@ -121,8 +137,7 @@ def key_collisions(solutions: DataFrame, excluded: list[str] | tuple = ()) -> Da
     colliding = (cand.select("key", "predicate").distinct()
                  .groupBy("key").agg(F.count("*").alias("_k")).filter(F.col("_k") >= 2)
                  .select("key"))
-    # Field names come from the predicate vocabulary, which is small.
-    c = cand.join(F.broadcast(colliding), "key", "left_semi")
+    c = cand.join(bounded_broadcast(colliding), "key", "left_semi")
     mins = c.groupBy("subject", "key").agg(F.min("predicate").alias("_min"))
     return (c.join(mins, ["subject", "key"])
             .groupBy("key", "predicate")

@@ -85,9 +85,15 @@ def subject_types(solutions: DataFrame) -> DataFrame:
 def subject_type(solutions: DataFrame) -> DataFrame:
     """Every grouped subject with its type (null when untyped). The
     "instance of" property selects members but never types them, and
-    excluded features do not apply here."""
-    subjects = solutions.select("subject").distinct()
-    return subjects.join(subject_types(solutions), "subject", "left")
+    excluded features do not apply here. One aggregation over all
+    subjects: only rdf:type values compete for the minimum."""
+    flat = flat_solutions(solutions)
+    typed = F.when(F.col("predicate") == vocab.RDF_TYPE,
+                   F.struct(*value_order(), F.col("kind").alias("kind"),
+                            F.col("value").alias("value")))
+    first = flat.groupBy("subject").agg(F.min(typed).alias("_f"))
+    return first.select(
+        "subject", F.when(F.col("_f.kind") == vocab.URI, F.col("_f.value")).alias("type"))
 
 
 def subject_property_types(solutions: DataFrame, excluded: list[str] | tuple = ()) -> DataFrame:

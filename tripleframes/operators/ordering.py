@@ -1,21 +1,24 @@
-"""Positions within ordered groups, without putting a group in one task.
+"""Positions within ordered groups, without putting a large group in one task.
 
 ``ordered_positions`` numbers the rows of each group 0, 1, 2, ... in a
 given order. A window ``row_number() OVER (PARTITION BY g ORDER BY o)``
-would do the same but sends every row of a group to one task, and one
-subject of a harvested graph can hold a large share of all rows.
-
-Here the rows are range-partitioned on (group, order, tie-breaker) instead,
-so a hot group, and even a pile of identical copies, is spread over many
-tasks. Each task numbers its rows locally in one vectorised pass and reports
-the first and last group it holds; the running count of a group that
-crosses task boundaries is then added from a table with at most two rows
-per task, which is the only thing that reaches the driver.
+sends every row of a group to one task, and one subject of a harvested
+graph can hold a large share of all rows.
+
+Groups are first counted (an aggregation with map-side partial counts).
+Groups of at most ``HOT_GROUP_ROWS`` rows are numbered with the window,
+each in one task, which that bound makes safe. Larger groups, if any, are
+range-partitioned on (group, order, tie-breaker) instead, so a hot group,
+and even a pile of identical copies, is spread over many tasks. Each task
+numbers its rows locally in one vectorised pass and reports the first and
+last group it holds; the running count of a group that crosses task
+boundaries is then added from a table with at most two rows per task,
+which is the only thing that reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +32,8 @@ _OFF = "_op_off"
 
 # Rows of larger weight are expanded in chunks of this many copies.
 EXPAND_CHUNK = 4096
+# Groups with more rows than this are numbered across tasks.
+HOT_GROUP_ROWS = 1_000_000
 
 
 def _local_numbering(group_cols: list[str], out_cols: list[str], weight_col: str | None):
@@ -161,6 +166,7 @@ def ordered_positions(
     order_cols: list[Column],
     pos_col: str = "pos",
     weight_col: str | None = None,
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row within its group,
     in ``order_cols`` order. Rows equal in group and order get consecutive
@@ -171,8 +177,37 @@ def ordered_positions(
     result has them expanded, each with its own position.
 
     ``df`` must have flat (non-struct) columns. ``order_cols`` are aliased
-    column expressions; they are dropped from the result.
+    column expressions; they are dropped from the result. Groups of more
+    than ``hot_group_rows`` rows are numbered across tasks.
     """
+    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("_op_rows"))
+    hot = sizes.filter(F.col("_op_rows") > hot_group_rows).select(*group_cols)
+    if hot.limit(1).count() == 0:
+        return _window_positions(df, group_cols, order_cols, pos_col, weight_col)
+    normal = df.join(hot, group_cols, "left_anti")
+    large = df.join(hot, group_cols, "left_semi")
+    return _window_positions(normal, group_cols, order_cols, pos_col, weight_col).unionByName(
+        _range_positions(large, group_cols, order_cols, pos_col, weight_col))
+
+
+def _window_positions(df, group_cols, order_cols, pos_col, weight_col):
+    """Positions of groups small enough for one task each."""
+    base_cols = df.columns
+    keyed = df.select(*base_cols, *order_cols)
+    order_names = [c for c in keyed.columns if c not in base_cols]
+    w = Window.partitionBy(*group_cols).orderBy(*order_names)
+    if weight_col is None:
+        return keyed.select(*base_cols, (F.row_number().over(w) - 1).cast("int").alias(pos_col))
+    keep = [c for c in base_cols if c != weight_col]
+    before = F.coalesce(F.sum(weight_col).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    started = keyed.select(*keep, weight_col, before.alias("_op_start"))
+    expanded = expand_weights(started, weight_col, index_col="_op_i")
+    return expanded.select(*keep, (F.col("_op_start") + F.col("_op_i")).cast("int").alias(pos_col))
+
+
+def _range_positions(df, group_cols, order_cols, pos_col, weight_col):
+    """Positions of large groups, numbered across range partitions."""
     spark = df.sparkSession
     base_cols = df.columns
     keyed = df.select(*base_cols, *order_cols, F.monotonically_increasing_id().alias(_TIE))

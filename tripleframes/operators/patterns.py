@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tripleframes import vocab
 from tripleframes.functions.terms import is_node
+from tripleframes.operators.joins import semi_join
 
 
 def triples(table: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def describe_class(table: DataFrame, class_iri: str,
     """Every distinct triple of every member of a class, the membership
     triple included: ``(subject, predicate, object)``."""
     members = class_members(table, class_iri, membership_predicate)
-    return triples(table).join(members, "subject", "left_semi").distinct()
+    # Members come from one pushed-down filtered scan, cheap to count: they
+    # are broadcast when few enough, which keeps the graph from shuffling.
+    return semi_join(triples(table), members, "subject").distinct()
 
 
 def member_edges(table: DataFrame, class_iri: str,
@@ -78,6 +81,8 @@ def member_edges(table: DataFrame, class_iri: str,
 def node_triples(table: DataFrame, nodes: DataFrame, node_col: str = "node") -> DataFrame:
     """Distinct triples whose subject is one of ``nodes``."""
     keys = nodes.select(F.col(node_col).alias("subject")).distinct()
+    # Reached nodes come out of a join; counting them would compute that
+    # join twice, so AQE decides at run time from the measured shuffle size.
     return triples(table).join(keys, "subject", "left_semi").distinct()
 
 
@@ -98,11 +103,10 @@ def neighbour_solutions(table: DataFrame, class_iri: str,
     """The triples of :func:`describe_neighbours`, weighted by the number of
     member edges reaching their subject."""
     edges = member_edges(table, class_iri, membership_predicate)
-    fan_in = edges.groupBy("node").agg(F.count("*").alias("n"))
-    nt = node_triples(table, fan_in).withColumnRenamed("subject", "node")
-    return nt.join(fan_in, "node").select(
-        F.col("node").alias("subject"), "predicate", "object", "n"
-    )
+    fan_in = edges.groupBy(F.col("node").alias("subject")).agg(F.count("*").alias("n"))
+    # fan_in has one row per node, so the join keeps each node triple once
+    # per repeat in the table; the distinct then drops the repeats.
+    return triples(table).join(fan_in, "subject").distinct()
 
 
 def sameas_links(table: DataFrame, subject_regex: str | None = None) -> DataFrame:
@@ -123,7 +127,7 @@ def describe_sameas(table: DataFrame, class_iri: str, subject_regex: str | None,
     ``(root, subject, predicate, object)``, one row per (root, target,
     distinct triple of the root). One hop, no closure, no reverse links."""
     members = describe_class(table, class_iri, membership_predicate)
-    roots = members.select(F.col("subject").alias("root")).distinct()
+    roots = class_members(table, class_iri, membership_predicate).withColumnRenamed("subject", "root")
     links = sameas_links(table, subject_regex).join(roots, "root", "left_semi")
     return links.join(members.withColumnRenamed("subject", "root"), "root").select(
         "root", F.col("target").alias("subject"), "predicate", "object"

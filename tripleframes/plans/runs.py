@@ -24,7 +24,7 @@ from tripleframes.operators import clean, documents, grouping, inference, patter
 from tripleframes.operators.limits import bounded, page_plan
 from tripleframes.plans.settings import JobSettings, read_settings
 from tripleframes.plans.sources import cleaning_audit, describe_source, job_solutions
-from tripleframes.session import cut_lineage, work_dir
+from tripleframes.session import cut_lineage, reuse_table, work_dir
 from tripleframes.tables import Tables
 
 ORG_INDEX = "org_index"
@@ -56,10 +56,18 @@ def job(spark: SparkSession, folder: str, name: str) -> tuple[Tables, JobSetting
 
 def org_solutions(spark: SparkSession, folder: str, sources=None) -> tuple[JobSettings, DataFrame]:
     """The cleaned, weighted triples of org_index, materialised once so that
-    every output derived from them reads the same snapshot."""
+    every output derived from them reads the same snapshot; jobs of one
+    application share the table while the input files are unchanged."""
+    from tripleframes.tables import table_path
     tables, j = job(spark, folder, ORG_INDEX)
-    chosen = None if sources is None else tuple(j.source(r) for r in sources)
-    return j, cut_lineage(job_solutions(spark, tables, j, chosen))
+    if sources is None:
+        return j, job_solutions_table(spark, folder, ORG_INDEX)
+    chosen = tuple(j.source(r) for r in sources)
+    inputs = [table_path(folder, t) for t in
+              ("entity_graph", "alt_graph", "source_queries", "job_targets")]
+    sol = reuse_table(spark, (folder, ORG_INDEX, tuple(sources)), inputs,
+                      lambda: job_solutions(spark, tables, j, chosen), "org-solutions")
+    return j, sol
 
 
 # Row filters over the primary graph -------------------------------------
@@ -418,12 +426,24 @@ def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -
 
 # Whole jobs, sinks and snapshots -------------------------------------------
 
+def job_solutions_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The cleaned triples of job ``name``, materialised once per input
+    snapshot and shared by the jobs of one application."""
+    from tripleframes.tables import table_path
+    tables, j = job(spark, folder, name)
+    inputs = [table_path(folder, t) for t in
+              ("entity_graph", "alt_graph", "source_queries", "job_targets")]
+    return reuse_table(spark, (folder, name, None), inputs,
+                       lambda: job_solutions(spark, tables, j), f"{name}-solutions")
+
+
 def _build(spark: SparkSession, folder: str, name: str, out: str | None = None, enrich=None):
     from tripleframes.plans.build import build_job
     from tripleframes.sinks.bulk import BulkFileSink
     tables, j = job(spark, folder, name)
     sink = BulkFileSink(out or work_dir(spark, name))
-    return build_job(spark, tables, j, sink, enrich=enrich), sink
+    sol = job_solutions_table(spark, folder, name)
+    return build_job(spark, tables, j, sink, enrich=enrich, solutions=sol), sink
 
 
 def build_org_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,7 +470,8 @@ def build_graph(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     tables, jobs = settings(spark, folder)
     sink = BulkFileSink(out or work_dir(spark, "build_graph"))
     frames = [
-        build_job(spark, tables, jobs[name], sink).documents
+        build_job(spark, tables, jobs[name], sink,
+                  solutions=job_solutions_table(spark, folder, name)).documents
         .select(F.lit(name).alias("job_name"), "*")
         for name in sorted(jobs)
     ]

@@ -154,3 +154,16 @@ def type_histogram(documents: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("documents"),
         F.sum("_f").cast("long").alias("with_features"),
     )
+
+
+def document_sizes(solutions: DataFrame, excluded: list[str] | tuple = ()) -> DataFrame:
+    """Per document: ``(id, type, n_fields, n_values)``, to size index
+    records and shards before a write. Counted from weighted values, so no
+    value is copied or numbered."""
+    wf = weighted_features(solutions, excluded)
+    per_doc = wf.groupBy("id").agg(
+        F.countDistinct("key").cast("int").alias("n_fields"),
+        F.sum("n").cast("long").alias("n_values"))
+    return document_types(solutions).join(per_doc, "id", "left").select(
+        "id", "type", F.coalesce("n_fields", F.lit(0)).alias("n_fields"),
+        F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"))

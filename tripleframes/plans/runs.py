@@ -306,6 +306,12 @@ def type_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return documents.type_histogram(subject_documents(spark, folder))
 
 
+def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and values per org_index document, for index sizing."""
+    j, sol = org_solutions(spark, folder)
+    return documents.document_sizes(sol, j.excluded_features)
+
+
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     j, sol = org_solutions(spark, folder)
     return inference.infer_schema(sol, j.excluded_features)

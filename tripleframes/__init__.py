@@ -7,4 +7,12 @@ subject give one record per entity, from which a per-type schema and one
 search document per subject are derived and written.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions and data-source classes of this package are shipped to Python
+# workers by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripleframes import vocab
 from tripleframes.functions.terms import is_node
+from tripleframes.operators.joins import semi_join
 from tripleframes.session import cut_lineage
 
 
@@ -26,12 +27,13 @@ def node_edges(table: DataFrame) -> DataFrame:
 
 def k_hop(starts: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:
     """Nodes within ``max_hops`` steps of ``starts`` (column ``node``), each
-    with its smallest hop count; starts are at hop 0."""
+    with its smallest hop count; starts are at hop 0. Each hop's frontier
+    is materialised, so it is counted cheaply and broadcast when small."""
     edges = cut_lineage(edges)
     visited = cut_lineage(starts.select("node").distinct().withColumn("hop", F.lit(0)))
     frontier = visited.select("node")
     for hop in range(1, max_hops + 1):
-        step = (edges.join(frontier.withColumnRenamed("node", "src"), "src", "left_semi")
+        step = (semi_join(edges, frontier.withColumnRenamed("node", "src"), "src")
                 .select(F.col("dst").alias("node")).distinct())
         new = step.join(visited, "node", "left_anti")
         new = cut_lineage(new.withColumn("hop", F.lit(hop)))

@@ -115,7 +115,8 @@ class Page(InputPartition):
 
 
 class SparqlReader(DataSourceReader):
-    def __init__(self, schema, options: dict):
+    def __init__(self, schema, options: dict, send=None):
+        self.send = send
         self.columns = [f.name for f in schema.fields]
         self.endpoint = options["endpoint"]
         self.pattern = options["query"]
@@ -129,8 +130,11 @@ class SparqlReader(DataSourceReader):
         self.on_error = options.get("on_error", "fail")
         self.transport = options.get("transport")
 
+    def _transport(self):
+        return self.send or _resolve(self.transport)
+
     def _count(self) -> int:
-        send = _resolve(self.transport)
+        send = self._transport()
         try:
             body = json.loads(send(self.endpoint, count_query(self.prefixes, self.pattern)))
             return int(body["results"]["bindings"][0]["count"]["value"])
@@ -147,7 +151,7 @@ class SparqlReader(DataSourceReader):
     def read(self, partition):
         if partition is None:  # no pages planned
             return
-        send = _resolve(self.transport)
+        send = self._transport()
         text = page_query(self.prefixes, self.pattern, partition.offset, partition.limit,
                           self.order_by)
         try:
@@ -174,15 +178,29 @@ class SparqlDataSource(DataSource):
         return SparqlReader(schema, self.options)
 
 
-def register(spark) -> None:
-    spark.dataSource.register(SparqlDataSource)
+def register(spark, transport=None) -> None:
+    """Register the ``sparql`` source; ``transport``, a callable taking
+    ``(endpoint, query_text)``, replaces HTTP for every read."""
+    if transport is None:
+        spark.dataSource.register(SparqlDataSource)
+        return
+
+    class BoundSparqlDataSource(SparqlDataSource):
+        def reader(self, schema) -> SparqlReader:
+            return SparqlReader(schema, self.options, send=transport)
+
+    spark.dataSource.register(BoundSparqlDataSource)
 
 
-def scan_source(spark, src, transport: str | None = None, on_error: str = "fail"):
+def scan_source(spark, src, transport=None, on_error: str = "fail"):
     """Read one configured source from its endpoint, with its prefixes,
-    row limit and page size; columns are the pattern's variables as given
-    in ``columns`` (default subject, predicate, object)."""
-    register(spark)
+    row limit and page size, as ``subject, predicate, object`` terms.
+    ``transport`` is a callable or a ``module:function`` name."""
+    if callable(transport):
+        register(spark, transport)
+        transport = None
+    else:
+        register(spark)
     reader = (spark.read.format("sparql")
               .option("endpoint", src.endpoint)
               .option("query", src.query_text)

@@ -99,7 +99,8 @@ def test_bulk_files_round_trip(spark):
     assert docs["a"] == {"id": "a", "type": "T", "features": {"k0": ["é"], "k1": ["x", "y"]}}
     assert docs["b"] == {"id": "b", "type": "none", "features": {}}
     assert {r.target for r in back} == {"kg_demo/resources"}
-    lines = spark.read.text(bulk.target_folder(root, "kg_demo/resources")).collect()
+    (target, run), = bulk.current_runs(spark, root)
+    lines = spark.read.text(os.path.join(bulk.target_folder(root, target), f"run={run}")).collect()
     actions = [json.loads(r.value) for r in lines if r.value.startswith('{"index"')]
     assert {a["index"]["_id"] for a in actions} == {"a", "b"}
     assert all(a["index"]["_index"] == "kg_demo" and a["index"]["_type"] == "resources"

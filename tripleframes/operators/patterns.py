@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tripleframes import vocab
 from tripleframes.functions.terms import is_node
-from tripleframes.operators.joins import semi_join
+from tripleframes.operators.joins import remembered_broadcast
 
 
 def triples(table: DataFrame) -> DataFrame:
@@ -60,7 +60,10 @@ def describe_class(table: DataFrame, class_iri: str,
     members = class_members(table, class_iri, membership_predicate)
     # Members come from one pushed-down filtered scan, cheap to count: they
     # are broadcast when few enough, which keeps the graph from shuffling.
-    return semi_join(triples(table), members, "subject").distinct()
+    # The count is taken once per class and input snapshot.
+    keys = remembered_broadcast(members, ("members", class_iri, membership_predicate),
+                                table.inputFiles())
+    return triples(table).join(keys, "subject", "left_semi").distinct()
 
 
 def member_edges(table: DataFrame, class_iri: str,

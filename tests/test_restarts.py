@@ -43,7 +43,7 @@ def test_triple_counts_stream_restart(spark):
     _arrive(files[2:], inbox)
     jobs.start_triple_counts(jobs.file_stream(spark, inbox, jobs.GRAPH_TABLE, 1), out)
     got = jobs.triple_counts_view(spark, out).collect()
-    want = table.groupBy(F.to_date("harvested_at").alias("day")).agg(
+    want = table.groupBy(jobs.utc_day("harvested_at").alias("day")).agg(
         F.count("*").alias("triples"), F.countDistinct("subject").alias("subjects")).collect()
     assert not diff(got, want)
 

@@ -47,6 +47,12 @@ DAY_SUBJECT_ROWS = T.StructType([
 ])
 
 
+def utc_day(ts: str):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))
+
+
 def start_triple_counts(stream: DataFrame, out: str, wait: bool = True) -> StreamingQuery:
     """Count harvested statements per UTC day of ``harvested_at``.
 
@@ -59,7 +65,7 @@ def start_triple_counts(stream: DataFrame, out: str, wait: bool = True) -> Strea
 
     def each(batch: DataFrame, epoch: int) -> None:
         attempt = ledger.new_attempt()
-        partial = batch.groupBy(F.to_date("harvested_at").alias("day"), "subject").agg(
+        partial = batch.groupBy(utc_day("harvested_at").alias("day"), "subject").agg(
             F.count("*").alias("rows"))
         ledger.write(partial, "partials", epoch, attempt)
         ledger.commit(epoch, attempt)

@@ -44,6 +44,24 @@ def test_document_diff(spark):
     assert got == {"a": "changed", "b": "unchanged", "c": "added"}
     got = {r.id: r.change for r in snapshots.document_diff(old, _new(spark)).collect()}
     assert got["a"] == "removed"
+    # A stored feature with no values makes the stored document differ.
+    with_empty = spark.createDataFrame(
+        [("b", "T", [("k", ["2", "3"]), ("e", [])])],
+        "doc_id string, doc_type string, features array<struct<name string, values array<string>>>"
+    ).withColumn("indexed_at", F.current_timestamp())
+    got = {r.id: r.change for r in snapshots.document_diff(with_empty, _new(spark)).collect()}
+    assert got["b"] == "changed"
+
+
+def test_sameas_self_link_is_a_node(spark):
+    t = spark.createDataFrame(
+        [("http://x", "http://www.w3.org/2002/07/owl#sameAs", ("uri", "http://x", None, None)),
+         ("http://y", "http://www.w3.org/2002/07/owl#sameAs", ("uri", "http://z", None, None))],
+        "subject string, predicate string, "
+        "object struct<kind string, value string, datatype string, lang string>")
+    got = {r.node: (r.cluster, r.size) for r in reach.sameas_clusters([t]).collect()}
+    assert got == {"http://x": ("http://x", 1), "http://y": ("http://y", 2),
+                   "http://z": ("http://y", 2)}
 
 
 def test_connected_components_on_a_chain(spark):

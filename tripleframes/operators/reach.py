@@ -51,7 +51,8 @@ def sameas_edges(tables: list[DataFrame]) -> DataFrame:
             F.col("subject").alias("a"), F.col("object.value").alias("b"))
         links = part if links is None else links.unionByName(part)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.filter(F.col("a") != F.col("b")).distinct()
+    # A self-link is kept: it makes its IRI a node of a one-node cluster.
+    return both.distinct()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

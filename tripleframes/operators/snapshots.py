@@ -97,14 +97,22 @@ def fingerprints(rows: DataFrame) -> DataFrame:
 def document_diff(old: DataFrame, new_documents: DataFrame) -> DataFrame:
     """``(id, change, old_type, new_type)``: added, removed, changed or
     unchanged, for every id in either side."""
-    o = fingerprints(snapshot_rows(old)).select(
+    # A stored feature with no values is a key the rebuilt documents never
+    # have, so such a document differs whatever its other values.
+    empty_keys = old.select(
+        F.col("doc_id").alias("id"),
+        F.size(F.filter(F.coalesce("features", F.array().cast(INDEX_FEATURES)),
+                        lambda f: F.coalesce(F.size(f["values"]), F.lit(0)) <= 0))
+        .alias("o_empty"))
+    o = fingerprints(snapshot_rows(old)).join(empty_keys, "id").select(
         "id", F.col("type").alias("old_type"), F.col("_n").alias("o_n"),
-        F.col("_h1").alias("o_h1"), F.col("_h2").alias("o_h2"))
+        F.col("_h1").alias("o_h1"), F.col("_h2").alias("o_h2"), "o_empty")
     n = fingerprints(new_documents).select(
         "id", F.col("type").alias("new_type"), F.col("_n").alias("n_n"),
         F.col("_h1").alias("n_h1"), F.col("_h2").alias("n_h2"))
     j = o.join(n, "id", "full")
-    same = ((F.col("old_type") == F.col("new_type")) & (F.col("o_n") == F.col("n_n"))
+    same = ((F.col("old_type") == F.col("new_type")) & (F.col("o_empty") == 0)
+            & (F.col("o_n") == F.col("n_n"))
             & (F.col("o_h1") == F.col("n_h1")) & (F.col("o_h2") == F.col("n_h2")))
     change = (F.when(F.col("o_n").isNull(), F.lit("added"))
               .when(F.col("n_n").isNull(), F.lit("removed"))

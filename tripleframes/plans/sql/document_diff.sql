@@ -4,7 +4,7 @@ nd AS (SELECT t.id, t.type, (SELECT list(struct_pack(k := key, v := vals) ORDER
        FROM (SELECT DISTINCT id, type FROM docs) t),
 od AS (SELECT doc_id AS id, doc_type AS type,
               (SELECT list(struct_pack(k := x.name, v := x."values") ORDER BY x.name)
-               FROM (SELECT unnest(features) AS x) WHERE len(x."values") > 0) AS feats
+               FROM (SELECT unnest(features) AS x)) AS feats
        FROM indexed_documents)
 SELECT coalesce(o.id, n.id) AS id,
        CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed'

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleframes.llm import personal_data
+from tripleframes.llm import mixing, personal_data, secret_scan
+from tripleframes.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +19,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per kind, a digest and spans."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by way of a ledger that starts empty."""
+    return secret_scan.secrets_report(_table(spark, folder, "documents"), work_dir(spark, "ledger"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of the sources at weights 5, 2 and 1 takes of each document."""
+    return mixing.mixed_sizes(_table(spark, folder, "documents"))

@@ -1,14 +1,18 @@
 """The operators applied to the whole tables of a folder.
 
 Every job is a function of ``(spark, folder)``, where the folder holds the
-Parquet tables ``documents``, ``embeddings`` and ``labels``.
+Parquet tables ``documents``, ``embeddings`` and ``labels``. Tokenizer files
+lie in the folder that the environment variable TOKENIZER_DIR names, at the
+same path on every executor.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleframes.llm import mixing, personal_data, secret_scan
+from tripleframes.llm import mixing, packing, personal_data, secret_scan, token_counts
 from tripleframes.session import work_dir
 
 
@@ -16,6 +20,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per kind, a digest and spans."""
     return personal_data.personal_data_report(_table(spark, folder, "documents"))
@@ -29,3 +37,15 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of the sources at weights 5, 2 and 1 takes of each document."""
     return mixing.mixed_sizes(_table(spark, folder, "documents"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact token counts of all documents, and which exceed 512 tokens."""
+    return token_counts.count_tokens(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), limit=512)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"),
+                        end_id=0, length=2048)

@@ -11,8 +11,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tripleframes.llm import mixing, packing, personal_data, secret_scan, token_counts
+from pyspark.sql import functions as F
+
+from tripleframes.llm import (
+    hamming_search,
+    inner_products,
+    mixing,
+    packing,
+    personal_data,
+    secret_scan,
+    token_counts,
+    token_store,
+)
 from tripleframes.session import work_dir
 
 
@@ -49,3 +59,21 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"),
                         end_id=0, length=2048)
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' token ids, written to an indexed store and read back."""
+    return token_store.store_and_read(
+        _table(spark, folder, "documents"), work_dir(spark, "tokens"),
+        _tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, by binary codes."""
+    return hamming_search.nearest(_table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth vector, exactly."""
+    return inner_products.top_products(
+        _table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)

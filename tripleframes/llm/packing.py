@@ -13,12 +13,12 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframes.llm.columns import pick
-from tripleframes.llm.tokens import Encoder
+from tripleframes.llm.tokens import encoder_of
 from tripleframes.session import cut_lineage
 
 GROUP_PIECES = 16_384
@@ -73,21 +73,21 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int,
     held = pick(docs, id_column, text_column).toDF("id", "text")
     kind = held.schema["id"].dataType.simpleString()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_of(tokenizer)
         for batch in batches:
-            rows, whose = [], []
-            for at, ids in enumerate(encoder(batch["text"])):
+            rows = []
+            for at, ids in enumerate(encoder(batch["text"].to_pylist())):
                 ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start:start + length]
-                    whose.append(at)
-                    rows.append((piece, start, len(part), zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["piece", "start", "length", "ids_crc32"])
-            out.insert(0, "id", batch["id"].to_numpy()[whose])
-            yield out
+                    rows.append((at, piece, start, len(part), zlib.crc32(part)))
+            whose, piece, start, size, sums = np.array(rows, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"].take(pa.array(whose)), "piece": piece.astype(np.int32),
+                "start": start, "length": size, "ids_crc32": sums})
 
-    return held.mapInPandas(
+    return held.mapInArrow(
         cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
@@ -108,17 +108,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 2048,
     dealt = pieces.withColumn(
         "dealt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "ids_crc32"], ascending=False, kind="stable")
+    def fill(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("ids_crc32", "ascending")])
         bins = OpenSequences(length, OPEN_SEQUENCES)
-        placed = [bins.place(size) for size in group["length"].tolist()]
-        first = int(group["dealt"].iloc[0]) << 32
-        return group.drop(columns="dealt").assign(
-            sequence_id=[first + sequence for sequence, _ in placed],
-            offset=[offset for _, offset in placed])
+        places = np.array([bins.place(size) for size in group["length"].to_pylist()], np.int64)
+        first = group["dealt"][0].as_py() << 32
+        return (group.drop(["dealt"]).append_column("sequence_id", pa.array(places[:, 0] + first))
+                .append_column("offset", pa.array(places[:, 1])))
 
     kind = pieces.schema["id"].dataType.simpleString()
-    packed = dealt.groupBy("dealt").applyInPandas(
+    return dealt.groupBy("dealt").applyInArrow(
         fill, f"id {kind}, piece int, start long, length long, ids_crc32 long,"
-              " sequence_id long, offset long")
-    return packed.withColumnRenamed("id", id_column)
+              " sequence_id long, offset long").withColumnRenamed("id", id_column)

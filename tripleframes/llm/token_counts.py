@@ -16,11 +16,12 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleframes.llm.columns import pick
-from tripleframes.llm.tokens import WordMemory, load, portions
+from tripleframes.llm.tokens import WordMemory, kept, load, portions
 
 _SPACES = re.compile(
     r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
@@ -147,21 +148,21 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int, id_column: str = "
     held = pick(docs, id_column, text_column).toDF("id", "text")
     kind = held.schema["id"].dataType.simpleString()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(tokenizer)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = kept(f"counts {tokenizer}", lambda: PrefixCounter(tokenizer))
         for batch in batches:
-            rows = []
-            for steps in counter(batch["text"]):
-                n = int(np.frombuffer(steps, np.int8).sum(dtype=np.int64))
-                fits = len(steps) if n <= limit else _cut(steps, limit)
-                rows.append((n, fits, steps if keep_steps else None))
-            out = pd.DataFrame(rows, columns=["n_tokens", "fits_chars", "steps"])
-            out.insert(0, "id", batch["id"].to_numpy())
-            out["n_bytes"] = batch["n_bytes"].to_numpy()
-            yield out
+            n_tokens, fits, stored = [], [], []
+            for steps in counter(batch["text"].to_pylist()):
+                n_tokens.append(int(np.frombuffer(steps, np.int8).sum(dtype=np.int64)))
+                fits.append(len(steps) if n_tokens[-1] <= limit else _cut(steps, limit))
+                stored.append(steps if keep_steps else None)
+            yield pa.RecordBatch.from_pydict({
+                "id": batch["id"], "n_tokens": pa.array(n_tokens, pa.int64()),
+                "fits_chars": pa.array(fits, pa.int64()),
+                "steps": pa.array(stored, pa.binary()), "n_bytes": batch["n_bytes"]})
 
     held = held.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    counted = held.mapInPandas(
+    counted = held.mapInArrow(
         count, f"id {kind}, n_tokens long, fits_chars long, steps binary, n_bytes long")
     return counted.select(
         F.col("id").alias(id_column), "n_bytes", "n_tokens",

@@ -10,14 +10,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
+from typing import TypeVar
 
 import numpy as np
 
+T = TypeVar("T")
+
 # White space other than single spaces and line feeds: such texts go whole.
 _OTHER_SPACE = re.compile(
     r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
+REMEMBERED = 1_200_000
+
 
 def splits_at_spaces(text: str) -> bool:
     """Whether every space of ``text`` stands alone between words."""
@@ -38,35 +46,55 @@ def portions(texts: Iterable[str | None], most: int = 4_000_000) -> Iterator[lis
         yield held
 
 
+def kept(name: str, make: Callable[[], T]) -> T:
+    """What ``make`` returns, kept in this Python worker for its next tasks.
+
+    Functions reach a worker as copies whose globals end with the task, so
+    the object hangs on a module of the process. Only the latest is kept.
+    """
+    held = sys.modules.setdefault("tripleframes_kept", ModuleType("tripleframes_kept"))
+    if getattr(held, "name", None) != name:
+        held.name, held.object = name, make()
+    return held.object
+
+
 class WordMemory:
     """Values of words as bytes, joined to values of texts.
 
     ``of_words`` computes the values of many strings at once. The first word
     of a text stands without a space, later ones with the space before them.
-    At most ``most`` words are remembered; then the memory starts anew.
+    The first ``most`` different words are remembered, which include nearly
+    all frequent ones; others are computed anew in each call.
     """
 
-    def __init__(self, of_words, of_text, most: int = 1_000_000):
+    def __init__(self, of_words, of_text, most: int = REMEMBERED):
         self._of_words, self._of_text, self._most = of_words, of_text, most
-        self._later: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") if splits_at_spaces(t) else None for t in texts]
-        firsts = {words[0] for words in split if words}
-        first = dict(zip(firsts, self._of_words(list(firsts)), strict=True))
-        needed = set()
-        for words in split:
-            if words:
-                needed.update(words[1:])
-        fresh = needed.difference(self._later)
-        if len(self._later) + len(fresh) > self._most:
-            self._later, fresh = {}, needed
-        fresh = list(fresh)
-        self._later.update(zip(fresh, self._of_words([" " + w for w in fresh]), strict=True))
-        later = self._later.__getitem__
-        return [self._of_text(text) if words is None
-                else first[words[0]] + b"".join(map(later, words[1:]))
-                for text, words in zip(texts, split, strict=True)]
+        known, fresh, parts = self._known.get, {}, []
+        for text in texts:
+            if not splits_at_spaces(text):
+                parts.append((None, [self._of_text(text)], []))
+                continue
+            first, *words = text.split(" ")
+            values = list(map(known, words))
+            gaps = []
+            if None in values:
+                gaps = [(i, words[i]) for i, value in enumerate(values) if value is None]
+                fresh.update(dict.fromkeys(word for _, word in gaps))
+            parts.append((first, values, gaps))
+        firsts = list({p[0] for p in parts if p[0] is not None})
+        first = dict(zip(firsts, self._of_words(firsts), strict=True))
+        fresh = dict(zip(fresh, self._of_words([" " + w for w in fresh]), strict=True))
+        if len(self._known) < self._most:
+            self._known.update(fresh)
+        out = []
+        for start, values, gaps in parts:
+            for i, word in gaps:
+                values[i] = fresh[word]
+            out.append((b"" if start is None else first[start]) + b"".join(values))
+        return out
 
 
 def load(file: str):
@@ -78,20 +106,47 @@ def load(file: str):
 
 
 class Encoder:
-    """Token ids of texts as little-endian integers, two bytes each where the
-    vocabulary allows it. Special tokens are added nowhere, but their strings
-    in a text are taken for them, as the library does by default."""
+    """Token ids of texts as integers, two bytes each where the vocabulary
+    allows it. Special tokens are added nowhere, but their strings in a text
+    are taken for them, as the library does by default."""
 
     def __init__(self, file: str):
         self._library = load(file)
-        self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        self._memory = WordMemory(self._of_words, lambda text: self._of_words([text])[0])
+        self.dtype = np.dtype("u2" if self._library.get_vocab_size() <= 1 << 16 else "u4")
+        self._kind = "H" if self.dtype.itemsize == 2 else "I"
+        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
+        self._memory = WordMemory(self._of_words, self._of_text)
+        self._pieces: dict[str, bytes] = {}
+
+    def _of_text(self, text: str) -> bytes:
+        return array(self._kind, self._library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _of_words(self, words: list[str]) -> list[bytes]:
-        found = self._library.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        """Ids of words by the library's own steps. Their pieces, without
+        punctuation, differ less than the words, and are remembered too."""
+        if len(self._pieces) > REMEMBERED // 2:
+            self._pieces.clear()
+        normal, split = self._library.normalizer, self._library.pre_tokenizer.pre_tokenize_str
+        model, known, out = self._library.model.tokenize, self._pieces, []
+        for word in words:
+            if any(special in word for special in self._special):
+                out.append(self._of_text(word))
+                continue
+            ids = b""
+            for piece, _ in split(normal.normalize_str(word) if normal else word):
+                value = known.get(piece)
+                if value is None:
+                    value = known[piece] = array(self._kind, [t.id for t in model(piece)]).tobytes()
+                ids += value
+            out.append(ids)
+        return out
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for some in portions(texts):
             for ids in self._memory(some):
                 yield np.frombuffer(ids, self.dtype)
+
+
+def encoder_of(file: str) -> Encoder:
+    """The worker's encoder for a tokenizer file, with all it remembers."""
+    return kept(f"ids {file}", lambda: Encoder(file))

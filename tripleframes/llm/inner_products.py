@@ -67,12 +67,19 @@ def best_products(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids
         if not len(open_):
             break
         needed = (best.least - slack)[open_]
-        q, v = np.nonzero(np.ones((len(open_), len(ids[step])), bool))
+        if np.isinf(needed).any():  # no list is full yet: the best of this step come first
+            whole = asked[open_] @ held[step].T
+            last = max(0, whole.shape[1] - k - 1)  # one more, for the query itself
+            here = np.partition(whole, last, axis=1)[:, last] - slack[open_]
+            needed = np.maximum(needed, here)
+        stays = np.ones((len(open_), len(ids[step])), bool)
         for cut in cuts:
             most = asked[open_, :cut] @ held[step, :cut].T
             most += np.outer(asked_rest[cut][open_], rest(held[step], cut))
-            stays = most[q, v] >= needed[q]
-            q, v = q[stays], v[stays]
+            stays &= most >= needed[:, None]
+        q, v = np.nonzero(stays)
+        whole = np.einsum("ij,ij->i", asked[open_[q]], held[v + start]) if len(q) else q
+        q, v = q[whole >= needed[q]], v[whole >= needed[q]]
         q, v = open_[q], v + start
         other = own[q] != ids[v]
         q, v = q[other], v[other]

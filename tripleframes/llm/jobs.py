@@ -17,11 +17,13 @@ from tripleframes.llm import (
     hamming_search,
     inner_products,
     mixing,
+    near_duplicates,
     packing,
     personal_data,
     secret_scan,
     token_counts,
     token_store,
+    toxicity,
 )
 from tripleframes.session import work_dir
 
@@ -57,8 +59,12 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
-    return packing.pack(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"),
-                        end_id=0, length=2048)
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into sequences of 2,048 tokens."""
+    return packing.pack(docs, _tokenizer("word_bpe_49k.json"), end_id=0, length=2048)
 
 
 def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +83,13 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest inner products of every fiftieth vector, exactly."""
     return inner_products.top_products(
         _table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles overlap by 80 % or more."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels not held out."""
+    return toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

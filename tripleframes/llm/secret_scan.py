@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframes.llm import spans
-from tripleframes.llm.columns import pick
+from tripleframes.llm.columns import pick, rows_of, with_row
 from tripleframes.session import cut_lineage
 
 VALUE = "[A-Za-z0-9+/_.=-]"
@@ -129,6 +129,29 @@ def secrets_report(docs: DataFrame, ledger: str) -> DataFrame:
         spans.written(F.col("found")).alias("spans"))
 
 
+def redacted(docs: DataFrame, ledger: str, id_column: str = "doc_id", text_column: str = "text",
+             length_column: str = "n_chars") -> DataFrame:
+    """``docs`` with the secrets in their texts replaced, and the lengths of
+    those texts brought up to date. All rows stay; null texts stay null."""
+    scan(docs, ledger, id_column, text_column)
+    spark = docs.sparkSession
+    # Written apart, so that its size lets Spark choose whether to broadcast.
+    found = cut_lineage(read_ledger(spark, ledger).filter(
+        (F.col("rules") == RULES_VERSION) & (F.size("found") > 0))
+        .dropDuplicates(["blob"]).select("blob", "found"), "findings")
+    held = with_row(docs, text_column).toDF("text", "row").withColumn(
+        "blob", F.unhex(F.sha2("text", 256)))
+    text = F.when(F.col("found").isNull(), F.col("text")).otherwise(
+        redact(F.col("text"), F.col("found")))
+    joined = held.join(found, "blob", "left").select("row", "found", text.alias("text"))
+    row = F.col("row").withField(f"c{docs.columns.index(text_column)}", F.col("text"))
+    if length_column in docs.columns:
+        at = f"c{docs.columns.index(length_column)}"
+        row = row.withField(at, F.when(F.col("found").isNull(), F.col("row")[at]).otherwise(
+            F.length("text").cast(docs.schema[length_column].dataType)))
+    return rows_of(joined.select(row.alias("row")), docs.columns)
+
+
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """``text`` with every found span replaced by ``mark``; spans that touch
     or overlap are replaced together."""

@@ -24,7 +24,8 @@ T = TypeVar("T")
 _OTHER_SPACE = re.compile(
     r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
-REMEMBERED = 1_200_000
+REMEMBERED = 1_000_000
+_LETTERS = frozenset(chr(i) for i in range(256) if chr(i).isalpha())
 
 
 def splits_at_spaces(text: str) -> bool:
@@ -116,30 +117,45 @@ class Encoder:
         self._kind = "H" if self.dtype.itemsize == 2 else "I"
         self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
         self._memory = WordMemory(self._of_words, self._of_text)
-        self._pieces: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
+        self._feed = self._of_text("\n")
 
     def _of_text(self, text: str) -> bytes:
         return array(self._kind, self._library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _of_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words by the library's own steps. Their pieces, without
-        punctuation, differ less than the words, and are remembered too."""
-        if len(self._pieces) > REMEMBERED // 2:
-            self._pieces.clear()
-        normal, split = self._library.normalizer, self._library.pre_tokenizer.pre_tokenize_str
-        model, known, out = self._library.model.tokenize, self._pieces, []
-        for word in words:
-            if any(special in word for special in self._special):
-                out.append(self._of_text(word))
-                continue
-            ids = b""
-            for piece, _ in split(normal.normalize_str(word) if normal else word):
-                value = known.get(piece)
-                if value is None:
-                    value = known[piece] = array(self._kind, [t.id for t in model(piece)]).tobytes()
-                ids += value
-            out.append(ids)
-        return out
+        return [self._of_word(word) for word in words]
+
+    def _of_word(self, word: str) -> bytes:
+        """Ids of a word by way of its parts, which differ less than words do.
+
+        Every supported tokenizer starts anew between a letter and a full
+        stop or comma, and at both sides of a single line feed.
+        """
+        ids = self._parts.get(word)
+        if ids is not None:
+            return ids
+        stem = word.rstrip(".,")
+        if "\n" in word and "\n\n" not in word:
+            before, _, after = word.partition("\n")
+            return self._of_word(before) + self._feed + self._of_word(after)
+        if stem != word and stem[-1:] in _LETTERS:
+            return self._of_word(stem) + self._of_word(word[len(stem):])
+        ids = self._of_part(word)
+        if len(self._parts) < REMEMBERED:
+            self._parts[word] = ids
+        return ids
+
+    def _of_part(self, part: str) -> bytes:
+        """What the library does for a text without special tokens, step by
+        step; for short strings, this is much faster than ``encode``."""
+        if any(special in part for special in self._special):
+            return self._of_text(part)
+        normal = self._library.normalizer
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(
+            normal.normalize_str(part) if normal else part)
+        encode = self._library.model.tokenize
+        return array(self._kind, [t.id for p, _ in pieces for t in encode(p)]).tobytes()
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for some in portions(texts):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripleframes.llm.columns import pick
 
 BLOCK_ROWS = 16_384
+QUERY_ROWS = 4_096
 
 
 def usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -63,7 +64,7 @@ def search(queries: DataFrame, vectors: DataFrame, find: Callable[[pa.Table, pa.
     is the type of the score.
     """
     slices = max(1, math.ceil(vectors.count() / BLOCK_ROWS))
-    blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
+    blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
 
     def dealt(rows: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(
@@ -71,8 +72,9 @@ def search(queries: DataFrame, vectors: DataFrame, find: Callable[[pa.Table, pa.
 
     def one(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not len(queries) or not len(vectors):
+            kind = pa.float64() if score == "double" else pa.int64()
             return pa.table({"query_id": queries["id"][:0], "vec_id": vectors["id"][:0],
-                             "score": pa.array([], pa.float64() if score == "double" else pa.int64())})
+                             "score": pa.array([], kind)})
         return find(queries, vectors)
 
     found = (dealt(queries, "block", blocks, "slice", slices).groupBy("block", "slice")

@@ -55,34 +55,36 @@ def sameas_edges(tables: list[DataFrame]) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` are directed pairs ``(a, b)`` listed both ways. Each round
-    lets every node take the smallest label among itself and its neighbours
-    (min-label propagation), then jumps each label to its own label
-    (pointer jumping), which roughly halves path lengths per round. Stops
-    when no label changes.
+    ``edges`` are directed pairs ``(a, b)`` listed both ways. In each round,
+    every node learns the smallest label among its neighbours and passes it
+    on to the node that its own label names, so whole groups move at once;
+    then each label jumps to its own label. The rounds grow with the
+    logarithm of a chain's length, whatever its numbering, and end when no
+    label changes.
     """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select(F.col("a").alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        via_edges = (edges.join(labels.withColumnRenamed("node", "a"), "a")
-                     .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("nl")))
-        proposed = labels.join(via_edges, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = proposed.join(
-            proposed.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-            "label", "left",
-        ).select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    while True:
+        near = (edges.join(labels.withColumnRenamed("node", "a"), "a")
+                .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("near")))
+        heard = labels.join(near, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("near", "label")).alias("least"))
+        offers = heard.select("node", "least").unionByName(
+            heard.filter(F.col("least") < F.col("label"))
+            .select(F.col("label").alias("node"), "least"))
+        hooked = cut_lineage(offers.groupBy("node").agg(F.min("least").alias("label")))
+        after = cut_lineage(hooked.join(
+            hooked.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
+            .select("node", F.col("next").alias("label")))
+        changed = after.join(labels.withColumnRenamed("label", "old"), "node").filter(
+            F.col("label") != F.col("old"))
+        labels = after
+        if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def sameas_clusters(tables: list[DataFrame]) -> DataFrame:

@@ -24,7 +24,7 @@ from tripleframes.session import cut_lineage
 
 EXAMPLES = 2_000  # at most, of each label
 TERMS = 200  # at most
-NEIGHBOURS = 15
+NEIGHBOURS = 40
 REJECTED = 0.7
 BLOCK = 64
 # A term must be so many times likelier in one label, and be so far beyond
@@ -39,6 +39,7 @@ _PLAIN = bytes(32 if i < 128 and not chr(i).isalnum() else ord(chr(i).lower()) i
 
 # Beginnings of words count as terms too, so that unseen forms are recognised.
 STEMS = (4, 5, 6, 7)
+LEVELS = (2, 4)
 
 
 def _words(text: str | None) -> list[str]:
@@ -54,6 +55,12 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
 
 
+def _levels(term: str, count: int) -> list[str]:
+    """A term and, where it is repeated, terms for that: a cosine doesn't see
+    how much of a thing there is."""
+    return [term, *(f"{term}*{least}" for least in LEVELS if count >= least)]
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
@@ -87,6 +94,10 @@ def telling_terms(learned: DataFrame, most: int) -> list[str]:
                 words = ["", *_words(text), ""]
                 found = {(term, _place(f"{words[at - 1]} {words[at + 1]}" if term == word else word))
                          for at, word in enumerate(words[1:-1], 1) for term in _terms(word)}
+                first = dict(sorted(found, reverse=True))
+                counts = Counter(term for word in words[1:-1] for term in _terms(word))
+                found.update((level, first[term]) for term, n in counts.items() if n > 1
+                             for level in _levels(term, n)[1:])
                 terms, where = zip(*found, strict=True) if found else ((), ())
                 yield pa.RecordBatch.from_pydict({
                     "id": batch["id"].take(pa.array([i] * len(terms), pa.int64())),
@@ -177,7 +188,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     terms = telling_terms(learned, TERMS)
     number = {term: i for i, term in enumerate(terms)}
     # Most words share no beginning with a telling term and need one look.
-    shortest = min([STEMS[0], *(len(term.rstrip("-")) for term in terms)])
+    shortest = min([STEMS[0], *(len(term.split("*")[0].rstrip("-")) for term in terms)])
     starts = {term[:shortest] for term in terms}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,10 +199,11 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                 for word, times in Counter(_words(text.as_py())).items():
                     if word[:shortest] in starts:
                         for term in _terms(word):
-                            if term in number:
-                                n[number[term]] += times
-                found.append(sorted(n))
-                counts.append([n[i] for i in found[-1]])
+                            n[term] += times
+                here = {number[level]: times for term, times in n.items()
+                        for level in _levels(term, times) if level in number}
+                found.append(sorted(here))
+                counts.append([here[i] for i in found[-1]])
             yield pa.RecordBatch.from_pydict({
                 "id": batch["id"], "terms": pa.array(found, pa.list_(pa.int64())),
                 "counts": pa.array(counts, pa.list_(pa.int64()))})

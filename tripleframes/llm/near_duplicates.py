@@ -4,8 +4,9 @@ Sketches whose coordinates agree as often as two shingle sets overlap put
 similar documents into common buckets. Documents of a bucket are compared on
 their full sets: first each with the bucket's leader, which joins up large
 groups of copies in as many comparisons as they have members; then whatever
-is still apart in a bucket, each pair once. So no link between documents
-that share a bucket is lost, and pairs inside a known group aren't listed.
+is still apart in a bucket, if long rows of one-bit coordinates show that a
+pair can be near enough. Pairs inside a bucket's largest group are never
+looked at, and pairs that merely share a passage are never listed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ PERCENT = 80
 # coordinates with a chance of 5 in a million.
 BANDS, ROWS = 40, 6
 
+# Each bit of two sets differs with half the chance that a coordinate does.
+# Sets that overlap enough differ in more bits than MOST_APART, five standard
+# deviations above the mean, with a chance below one in a million.
+BITS = 2048
+_DIFFER = (1 - PERCENT / 100) / 2
+MOST_APART = int(BITS * _DIFFER + 5 * (BITS * _DIFFER * (1 - _DIFFER)) ** 0.5)
+
 _FILLED = np.uint64(1 << 63)
 
 
@@ -119,19 +127,44 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _apart(crowded: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` that share a bucket but no group so far."""
-    placed = crowded.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("label", "id").alias("label"))
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    placed = cut_lineage(placed.join(mixed.filter(F.col("low") < F.col("high")), "band")
-                         .select("band", "id", "label"), "apart")
-    groups = placed.select("band", "label").distinct()
-    # Pairs of groups come first: pairs within one are never made.
-    facing = groups.toDF("band", "one").join(groups.toDF("band", "two"), "band").filter(
-        F.col("one") < F.col("two"))
-    return (facing.join(placed.toDF("band", "a", "one"), ["band", "one"])
-            .join(placed.toDF("band", "b", "two"), ["band", "two"]).select("a", "b").distinct())
+def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.values.to_numpy().view(np.uint64) for s in batch["shingles"]]
+        rows = [np.packbits((sketch(s, BITS) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+                for s in sets]
+        yield pa.RecordBatch.from_pydict({
+            "id": batch["id"], "size": pa.array(map(len, sets), pa.int64()),
+            "bits": pa.array(rows, pa.list_(pa.int64()))})
+
+
+def _apart(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that share a bucket but no group so far, and whose
+    sizes and bits allow enough overlap."""
+    placed = cut_lineage(crowded.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("label", "id").alias("label")), "placed")
+    largest = (placed.groupBy("band", "label").count().groupBy("band")
+               .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    mixed = cut_lineage(placed.join(largest, "band"), "mixed")
+    kind = sets.schema["id"].dataType.simpleString()
+    bits = sets.join(mixed.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _bits, f"id {kind}, size long, bits array<long>")
+    shared = mixed.groupBy("id").agg(F.collect_list("band").alias("bands"))
+    members = cut_lineage(mixed.join(bits.join(shared, "id"), "id"), "members")
+
+    a, b = members.filter("label != largest").alias("a"), members.alias("b")
+    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i]))
+                 for i in range(BITS // 64))
+    near = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label"))
+                  # Two documents outside the largest group meet once.
+                  & ((F.col("b.label") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id")))
+                  & (F.col("a.size") * 100 >= F.col("b.size") * PERCENT)
+                  & (F.col("b.size") * 100 >= F.col("a.size") * PERCENT)
+                  & (differ <= MOST_APART)
+                  # The first bucket that two documents share lists them.
+                  & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")))
+    return near.select(F.least("a.id", "b.id").alias("a"),
+                       F.greatest("a.id", "b.id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
@@ -167,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     links = cut_lineage(linked(tried, sets), "links")
     labels = connected_components(_both_ways(links))
 
-    rest = _apart(crowded, labels).join(
+    rest = _apart(crowded, labels, sets).join(
         _both_ways(tried), ["a", "b"], "left_anti")
     more = cut_lineage(linked(rest, sets), "links")
     if not more.isEmpty():

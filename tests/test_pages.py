@@ -57,6 +57,15 @@ def test_classify(spark):
                       6: "broken", 7: "broken"}
 
 
+def test_text_after_the_results_breaks_a_body(spark):
+    body, empty = json.dumps(GOOD), '{"head":{"vars":[]},"results":{"bindings":[]}}'
+    bodies = {body: 4, f" {body}\n": 4, empty: 0, body + "<html>": None, body + body: None,
+              f"{body},{empty}": None, body + "] x": None, body[:-1]: None, "": None}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        "body", F.size(pg.parsed_bindings("body")).alias("n")).collect()
+    assert {r.body: r.n if r.n != -1 else None for r in rows} == bodies
+
+
 def test_decode_terms(spark):
     rows = pg.decode_terms(_pages(spark)).collect()
     got = {(r.pos, r.variable): (r.kind, r.value, r.datatype, r.lang) for r in rows}

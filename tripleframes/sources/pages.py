@@ -45,9 +45,14 @@ BROKEN = "broken"
 
 
 def parsed_bindings(body="body") -> Column:
-    """The bindings array of a results body; null when it does not parse."""
+    """The bindings array of a results body; null when it does not parse.
+
+    ``from_json`` ignores what follows the first JSON value, so the body is
+    read as the first of exactly two array elements.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, RESULTS_JSON)["results"]["bindings"]
+    parsed = F.from_json(F.concat(F.lit("["), b, F.lit(",{}]")), T.ArrayType(RESULTS_JSON))
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0)["results"]["bindings"])
 
 
 def classify(pages: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _new(spark):
 
 def test_upsert_replaces_by_id_and_is_idempotent(spark):
     old, new = _old(spark), _new(spark)
-    summary = {r.id: (r.origin, r.type) for r in snapshots.upsert_summary(old, new).collect()}
+    summary = {r.id: (r.origin, r.type) for r in snapshots.upsert_summary(snapshots.upsert(old, new), new).collect()}
     assert summary == {"a": ("kept", "T"), "b": ("new", "T"), "c": ("new", "U")}
     once = snapshots.upsert(old, new)
     twice = snapshots.upsert(once, new)

@@ -35,22 +35,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 def semi_join(big: DataFrame, keys: DataFrame, on, max_rows: int | None = None) -> DataFrame:
     """Rows of ``big`` with a match in the key set ``keys``."""
     return big.join(bounded_broadcast(keys, max_rows), on, "left_semi")
-
-
-_SMALL: dict[tuple, bool] = {}
-
-
-def remembered_broadcast(df: DataFrame, key: tuple, inputs: list[str]) -> DataFrame:
-    """:func:`bounded_broadcast`, with the size decision remembered for the
-    application while the files under ``inputs`` are unchanged; ``key``
-    names the key set (for example a class and its membership predicate)."""
-    from tripleframes.session import input_stamp
-
-    spark = df.sparkSession
-    limit = max_broadcast_rows(df)
-    if limit <= 0:
-        return df
-    full = (spark.sparkContext.applicationId, key, limit, input_stamp(spark, inputs))
-    if full not in _SMALL:
-        _SMALL[full] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _SMALL[full] else df

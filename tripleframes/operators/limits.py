@@ -54,6 +54,13 @@ PAGE_PLAN = T.StructType([
 ])
 
 
+def check_page_sizes(sizes) -> None:
+    """Fail on a configured page size below one."""
+    for size in sizes:
+        if size is not None and size < 1:
+            raise ValueError(f"page size must be at least 1, got {size}")
+
+
 def page_plan(sources: DataFrame) -> DataFrame:
     """Pages a paged scan requests per source.
 
@@ -63,11 +70,9 @@ def page_plan(sources: DataFrame) -> DataFrame:
     ``k * page_size``, each asking for ``page_size`` rows; without one, a
     single page asks for all ``n``. A limit of 0 gives no pages.
     """
-    bad = sources.filter(F.col("page_size") < 1).limit(1).collect()
-    if bad:
-        raise ValueError(f"page size must be at least 1: {bad[0].asDict()}")
     n = F.coalesce(F.col("row_limit"), F.col("solutions")).cast("long")
-    size = F.col("page_size").cast("long")
+    size = F.when(F.col("page_size") < 1, F.raise_error("page size must be at least 1")) \
+        .otherwise(F.col("page_size")).cast("long")
     pages = F.when(n <= 0, F.lit(0)).when(size.isNull(), F.lit(1)).otherwise(
         F.ceil(n / size).cast("long"))
     return sources.select(
@@ -88,6 +93,7 @@ def page_plan(sources: DataFrame) -> DataFrame:
 def page_plan_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Page plan for settings given as ``(job_name, source_rank, row_limit,
     page_size, solutions)`` tuples."""
+    check_page_sizes(row[3] for row in rows)
     schema = T.StructType([
         T.StructField("job_name", T.StringType()),
         T.StructField("source_rank", T.IntegerType()),

@@ -4,10 +4,9 @@ A snapshot table has one row per document: ``doc_id, doc_type, features
 (list<struct<name, values>>), indexed_at``. Upserting new documents
 replaces every old document with the same id, whole, and keeps the rest
 unchanged; the merged snapshot is written to a new location so the old one
-stays as it was. Comparison does not rebuild documents: each document is
-reduced to an order-independent fingerprint of its ``(key, pos, value)``
-rows, so equal documents are found with aggregations that combine
-map-side, whatever a document's size.
+stays as it was. Comparison does not rebuild documents: their ``(key, pos,
+value)`` rows are matched by aggregations that combine map-side, whatever a
+document's size.
 """
 
 from __future__ import annotations
@@ -62,21 +61,18 @@ def upsert(old: DataFrame, new_documents: DataFrame) -> DataFrame:
     return new_snap.unionByName(kept.select(*new_snap.columns))
 
 
-def upsert_rows(old: DataFrame, new_documents: DataFrame) -> DataFrame:
-    """Flat merged documents with their origin: ``(id, type, key, pos,
-    value, origin)``."""
-    new_ids = new_documents.select("id").distinct()
-    kept = snapshot_rows(old).join(new_ids, "id", "left_anti").withColumn("origin", F.lit(KEPT))
-    return new_documents.select("id", "type", "key", "pos", "value", F.lit(NEW).alias("origin")) \
-        .unionByName(kept)
+def with_origin(rows: DataFrame, new_documents: DataFrame) -> DataFrame:
+    """``rows`` of a merged snapshot with their ``origin``: new for ids of
+    ``new_documents``, else kept."""
+    new = new_documents.select("id").distinct().withColumn("_new", F.lit(NEW))
+    return rows.join(new, "id", "left").withColumn(
+        "origin", F.coalesce("_new", F.lit(KEPT))).drop("_new")
 
 
-def upsert_summary(old: DataFrame, new_documents: DataFrame) -> DataFrame:
+def upsert_summary(merged: DataFrame, new_documents: DataFrame) -> DataFrame:
     """``(id, origin, type)`` per document of the merged snapshot."""
-    new_docs = new_documents.select("id", "type").distinct().withColumn("origin", F.lit(NEW))
-    kept = (old.select(F.col("doc_id").alias("id"), F.col("doc_type").alias("type"))
-            .join(new_docs.select("id"), "id", "left_anti").withColumn("origin", F.lit(KEPT)))
-    return new_docs.unionByName(kept).select("id", "origin", "type")
+    docs = merged.select(F.col("doc_id").alias("id"), F.col("doc_type").alias("type"))
+    return with_origin(docs, new_documents).select("id", "origin", "type")
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:
@@ -97,24 +93,29 @@ def fingerprints(rows: DataFrame) -> DataFrame:
 def document_diff(old: DataFrame, new_documents: DataFrame) -> DataFrame:
     """``(id, change, old_type, new_type)``: added, removed, changed or
     unchanged, for every id in either side."""
-    # A stored feature with no values is a key the rebuilt documents never
-    # have, so such a document differs whatever its other values.
-    empty_keys = old.select(
-        F.col("doc_id").alias("id"),
-        F.size(F.filter(F.coalesce("features", F.array().cast(INDEX_FEATURES)),
-                        lambda f: F.coalesce(F.size(f["values"]), F.lit(0)) <= 0))
-        .alias("o_empty"))
-    o = fingerprints(snapshot_rows(old)).join(empty_keys, "id").select(
-        "id", F.col("type").alias("old_type"), F.col("_n").alias("o_n"),
-        F.col("_h1").alias("o_h1"), F.col("_h2").alias("o_h2"), "o_empty")
-    n = fingerprints(new_documents).select(
-        "id", F.col("type").alias("new_type"), F.col("_n").alias("n_n"),
-        F.col("_h1").alias("n_h1"), F.col("_h2").alias("n_h2"))
-    j = o.join(n, "id", "full")
-    same = ((F.col("old_type") == F.col("new_type")) & (F.col("o_empty") == 0)
-            & (F.col("o_n") == F.col("n_n"))
-            & (F.col("o_h1") == F.col("n_h1")) & (F.col("o_h2") == F.col("n_h2")))
-    change = (F.when(F.col("o_n").isNull(), F.lit("added"))
-              .when(F.col("n_n").isNull(), F.lit("removed"))
-              .when(same, F.lit("unchanged")).otherwise(F.lit("changed")))
-    return j.select("id", change.alias("change"), "old_type", "new_type")
+    def side(rows: DataFrame, was: int) -> DataFrame:
+        return rows.select("id", "key", "pos", "value", F.lit(was).alias("was"),
+                           F.when(F.lit(was == 1), F.col("type")).alias("old_type"),
+                           F.when(F.lit(was == 0), F.col("type")).alias("new_type"))
+
+    # A stored feature with no values is a key that rebuilt documents never
+    # have; it counts as a value at a position of its own.
+    bare = old.select(F.col("doc_id").alias("id"), F.col("doc_type").alias("type"),
+                      F.explode("features").alias("f")).filter(
+        F.coalesce(F.size("f.values"), F.lit(0)) <= 0).select(
+        "id", "type", F.col("f.name").alias("key"), F.lit(-1).alias("pos"),
+        F.lit(None).cast("string").alias("value"))
+    rows = side(snapshot_rows(old).unionByName(bare), 1).unionByName(side(new_documents, 0))
+    # Values on one side only leave a sum other than 0. Documents without
+    # values have one row with a null key, which says nothing about values.
+    values = rows.groupBy("id", "key", "pos", "value").agg(
+        F.sum(2 * F.col("was") - 1).alias("surplus"), F.max("was").alias("in_old"),
+        F.min("was").alias("in_new"), F.max("old_type").alias("old_type"),
+        F.max("new_type").alias("new_type"))
+    differs = F.max((F.col("key").isNotNull() & (F.col("surplus") != 0)).cast("int")) == 1
+    change = (F.when(F.max("in_old") == 0, F.lit("added"))
+              .when(F.min("in_new") == 1, F.lit("removed"))
+              .when(differs | ~F.max("old_type").eqNullSafe(F.max("new_type")), F.lit("changed"))
+              .otherwise(F.lit("unchanged")))
+    return values.groupBy("id").agg(change.alias("change"), F.max("old_type").alias("old_type"),
+                                    F.max("new_type").alias("new_type"))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tripleframes import vocab
 from tripleframes.functions.keys import clean_key, schema_target
 from tripleframes.operators import clean, documents, grouping, inference, patterns, profiles, reach
-from tripleframes.operators.limits import bounded, page_plan
+from tripleframes.operators.limits import bounded, check_page_sizes, page_plan
 from tripleframes.plans.settings import JobSettings, read_settings
 from tripleframes.plans.sources import cleaning_audit, describe_source, job_solutions
-from tripleframes.session import cut_lineage, reuse_table, work_dir
+from tripleframes.session import cut_lineage, work_dir
 from tripleframes.tables import Tables
 
 ORG_INDEX = "org_index"
@@ -55,19 +55,11 @@ def job(spark: SparkSession, folder: str, name: str) -> tuple[Tables, JobSetting
 
 
 def org_solutions(spark: SparkSession, folder: str, sources=None) -> tuple[JobSettings, DataFrame]:
-    """The cleaned, weighted triples of org_index, materialised once so that
-    every output derived from them reads the same snapshot; jobs of one
-    application share the table while the input files are unchanged."""
-    from tripleframes.tables import table_path
+    """The cleaned, weighted triples of org_index (or of some of its sources),
+    materialised so that all that is derived from them reads one snapshot."""
     tables, j = job(spark, folder, ORG_INDEX)
-    if sources is None:
-        return j, job_solutions_table(spark, folder, ORG_INDEX)
-    chosen = tuple(j.source(r) for r in sources)
-    inputs = [table_path(folder, t) for t in
-              ("entity_graph", "alt_graph", "source_queries", "job_targets")]
-    sol = reuse_table(spark, (folder, ORG_INDEX, tuple(sources)), inputs,
-                      lambda: job_solutions(spark, tables, j, chosen), "org-solutions")
-    return j, sol
+    chosen = None if sources is None else tuple(j.source(r) for r in sources)
+    return j, cut_lineage(job_solutions(spark, tables, j, chosen), "solutions")
 
 
 # Row filters over the primary graph -------------------------------------
@@ -370,14 +362,21 @@ def sameas_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _source_counts(tables: Tables, sources) -> DataFrame:
+    """Raw solutions per source; sources of one pattern share its count."""
     from functools import reduce
     from tripleframes.plans.sources import raw_solutions
+    alike: dict[tuple, list] = {}
+    for s in sources:
+        regex = s.subject_regex if s.query_kind in (vocab.SAMEAS, vocab.NEIGHBOUR_SAMEAS) else None
+        alike.setdefault((s.graph_table, s.query_kind, s.class_iri, regex), []).append(s)
     frames = [
-        raw_solutions(tables.graph_table(s.graph_table), s).agg(
+        raw_solutions(tables.graph_table(same[0].graph_table), same[0]).agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("solutions")
-        ).select(F.lit(s.job_name).alias("job_name"),
-                 F.lit(s.source_rank).cast("int").alias("source_rank"), "solutions")
-        for s in sources
+        ).select(F.inline(F.array(*[
+            F.struct(F.lit(s.job_name).alias("job_name"),
+                     F.lit(s.source_rank).cast("int").alias("source_rank")) for s in same])),
+            "solutions")
+        for same in alike.values()
     ]
     return reduce(DataFrame.unionByName, frames)
 
@@ -393,6 +392,7 @@ def scan_page_plan(spark: SparkSession, folder: str) -> DataFrame:
     tables, jobs = settings(spark, folder)
     sources = [s for j in jobs.values() for s in j.sources]
     need = [s for s in sources if s.row_limit is None]
+    check_page_sizes(s.page_size for s in sources)
     rows = [(s.job_name, s.source_rank, s.row_limit, s.page_size) for s in sources]
     conf = spark.createDataFrame(
         rows, "job_name string, source_rank int, row_limit bigint, page_size int")
@@ -405,9 +405,13 @@ def scan_page_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Validate both graph files against the declared schema; write good
+    """Validate both graph tables against the declared schema; write good
     rows to ``<out>/validated/<table>`` and the rest, with their reason, to
-    ``<out>/quarantine/<table>``; return row counts per reason."""
+    ``<out>/quarantine/<table>``; return row counts per reason.
+
+    A table fails if any of its files has a column of another name or type;
+    Spark merges the schemas of all files in a distributed pass. A column
+    that a file merely lacks is null, so its rows go to quarantine."""
     import os
     from functools import reduce
     from tripleframes.schema import GRAPH_TABLE
@@ -416,7 +420,7 @@ def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -
     counts = []
     for name in ("entity_graph", "alt_graph"):
         path = table_path(folder, name)
-        found = spark.read.parquet(path).schema
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
         if [(f.name, f.dataType) for f in found] != [(f.name, f.dataType) for f in GRAPH_TABLE]:
             raise ValueError(f"{path}: schema {found.simpleString()} differs from "
                              f"{GRAPH_TABLE.simpleString()}")
@@ -432,38 +436,30 @@ def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -
 
 # Whole jobs, sinks and snapshots -------------------------------------------
 
-def job_solutions_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The cleaned triples of job ``name``, materialised once per input
-    snapshot and shared by the jobs of one application."""
-    from tripleframes.tables import table_path
-    tables, j = job(spark, folder, name)
-    inputs = [table_path(folder, t) for t in
-              ("entity_graph", "alt_graph", "source_queries", "job_targets")]
-    return reuse_table(spark, (folder, name, None), inputs,
-                       lambda: job_solutions(spark, tables, j), f"{name}-solutions")
-
-
 def _build(spark: SparkSession, folder: str, name: str, out: str | None = None, enrich=None):
     from tripleframes.plans.build import build_job
     from tripleframes.sinks.bulk import BulkFileSink
     tables, j = job(spark, folder, name)
     sink = BulkFileSink(out or work_dir(spark, name))
-    sol = job_solutions_table(spark, folder, name)
-    return build_job(spark, tables, j, sink, enrich=enrich, solutions=sol), sink
+    return build_job(spark, tables, j, sink, enrich=enrich), sink
 
 
-def build_org_index(spark: SparkSession, folder: str) -> DataFrame:
-    result, _ = _build(spark, folder, ORG_INDEX)
+def build_org_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build org_index into bulk files under ``out`` (a fresh folder if not
+    given); a rerun on the same ``out`` replaces what a stopped run left."""
+    result, _ = _build(spark, folder, ORG_INDEX, out)
     return result.documents
 
 
-def build_people_index(spark: SparkSession, folder: str) -> DataFrame:
-    result, _ = _build(spark, folder, PEOPLE_INDEX)
+def build_people_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """As :func:`build_org_index`, for people_index."""
+    result, _ = _build(spark, folder, PEOPLE_INDEX, out)
     return result.documents
 
 
-def build_dev_sample(spark: SparkSession, folder: str) -> DataFrame:
-    result, _ = _build(spark, folder, DEV_SAMPLE)
+def build_dev_sample(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """As :func:`build_org_index`, for the small development job."""
+    result, _ = _build(spark, folder, DEV_SAMPLE, out)
     return result.documents
 
 
@@ -476,19 +472,19 @@ def build_graph(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     tables, jobs = settings(spark, folder)
     sink = BulkFileSink(out or work_dir(spark, "build_graph"))
     frames = [
-        build_job(spark, tables, jobs[name], sink,
-                  solutions=job_solutions_table(spark, folder, name)).documents
+        build_job(spark, tables, jobs[name], sink).documents
         .select(F.lit(name).alias("job_name"), "*")
         for name in sorted(jobs)
     ]
     return reduce(DataFrame.unionByName, frames)
 
 
-def enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """org_index built with an enrichment that folds twin predicate
-    spellings into one canonical IRI before grouping."""
+def enrich(spark: SparkSession, folder: str, transform=None) -> DataFrame:
+    """org_index built with ``transform``, a function from triples to
+    triples, applied before grouping; by default it folds twin predicate
+    spellings into one canonical IRI."""
     from tripleframes.plans.enrich import canonical_predicates
-    result, _ = _build(spark, folder, ORG_INDEX, enrich=canonical_predicates)
+    result, _ = _build(spark, folder, ORG_INDEX, enrich=transform or canonical_predicates)
     return result.documents
 
 
@@ -515,30 +511,30 @@ def write_schema(spark: SparkSession, folder: str) -> DataFrame:
                          F.explode_outer("d.propertiesDefinition").alias("key", "datatype"))
 
 
-def _upsert_run(spark: SparkSession, folder: str):
+def _upsert_run(spark: SparkSession, folder: str, out: str | None):
+    """Fresh org_index documents, and the merged snapshot as written."""
     from tripleframes.operators import snapshots
-    result, sink = _build(spark, folder, ORG_INDEX)
-    old = Tables(spark, folder)["indexed_documents"]
-    merged = snapshots.upsert(old, result.documents)
-    out = work_dir(spark, "index_snapshot")
-    merged.write.mode("errorifexists").parquet(out)
-    return result, old, out
+    fresh = _build(spark, folder, ORG_INDEX)[0].documents
+    out = out or work_dir(spark, "index_snapshot")
+    snapshots.upsert(Tables(spark, folder)["indexed_documents"], fresh) \
+        .write.mode("errorifexists").parquet(out)
+    return fresh, spark.read.parquet(out)
 
 
-def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert org_index documents into the previous snapshot, written to a
     new location; ``(id, origin, type)`` per document of the result."""
     from tripleframes.operators import snapshots
-    result, old, out = _upsert_run(spark, folder)
-    return snapshots.upsert_summary(old, result.documents)
+    fresh, merged = _upsert_run(spark, folder, out)
+    return snapshots.upsert_summary(merged, fresh)
 
 
-def rebuild_upsert_index(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_upsert_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild org_index, upsert into the previous snapshot (written to a
     new location), and return the merged documents flat with their origin."""
     from tripleframes.operators import snapshots
-    result, old, out = _upsert_run(spark, folder)
-    return snapshots.upsert_rows(old, result.documents)
+    fresh, merged = _upsert_run(spark, folder, out)
+    return snapshots.with_origin(snapshots.snapshot_rows(merged), fresh)
 
 
 def document_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -577,8 +573,7 @@ def resume_page_ingest(spark: SparkSession, folder: str, out: str | None = None)
     to resume a stopped run."""
     from tripleframes.sources import pages
     return pages.resumable_ingest(spark, Tables(spark, folder)["result_pages"],
-                                  out or work_dir(spark, "resume_page_ingest"),
-                                  pages_per_batch=8)
+                                  out or work_dir(spark, "resume_page_ingest"))
 
 
 # Streams -------------------------------------------------------------------

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splits a hot subject in a join even where a later step has to shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
@@ -79,6 +81,12 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written at ``path``, on whatever storage it is."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def local_session(app_name: str = "tripleframes", cores: int | str = "*", **conf) -> SparkSession:
     """A local session with the library's recommended settings (tests, demos)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
@@ -98,39 +106,3 @@ def local_session(app_name: str = "tripleframes", cores: int | str = "*", **conf
     spark.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(spark)
     return spark
-
-
-_REUSED: dict[tuple, str] = {}
-
-
-def input_stamp(spark: SparkSession, paths: list[str]) -> tuple:
-    """Length and modification time of every file under ``paths``, read
-    through the Hadoop file system of each path."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamp = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            stamp.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(stamp))
-
-
-def reuse_table(spark: SparkSession, key: tuple, inputs: list[str], build, name: str) -> DataFrame:
-    """A materialised table shared by the jobs of one application.
-
-    The table ``build()`` returns is written once under the checkpoint
-    folder and read back by later calls with the same ``key``, as long as
-    the files under ``inputs`` are unchanged (same lengths and times).
-    """
-    full_key = (spark.sparkContext.applicationId, key, input_stamp(spark, inputs))
-    path = _REUSED.get(full_key)
-    if path is not None:
-        return spark.read.parquet(path)
-    path = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
-    build().write.mode("errorifexists").parquet(path)
-    _REUSED[full_key] = path
-    return spark.read.parquet(path)

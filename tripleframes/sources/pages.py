@@ -16,13 +16,14 @@ size.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripleframes import vocab
+from tripleframes.session import path_exists
 
 TERM_JSON = T.StructType([
     T.StructField("type", T.StringType()),
@@ -183,8 +184,22 @@ class IngestStopped(RuntimeError):
     """Raised when an ingest is told to stop early (used to test restarts)."""
 
 
-def _page_batch(n_batches: int) -> Column:
-    return F.pmod(F.xxhash64(*PAGE_KEY), F.lit(n_batches))
+def _deal_batches(spark: SparkSession, pages: DataFrame, out: str, pages_per_batch: int) -> int:
+    """Copy the fetches to ``<out>/pending``, a folder per batch, with all
+    fetches of a page in one batch; return the number of batches.
+
+    The copy counts only once its entry in ``<out>/batches`` is written, so a
+    stop in between makes the next run copy anew."""
+    entry = os.path.join(out, "batches")
+    if not path_exists(spark, entry):
+        n = max(1, -(-pages.select(*PAGE_KEY).distinct().count() // pages_per_batch))
+        copy = uuid.uuid4().hex
+        (pages.withColumn("batch", F.pmod(F.xxhash64(*PAGE_KEY), F.lit(n)).cast("int"))
+         .hint("rebalance", "batch")
+         .write.partitionBy("batch").parquet(os.path.join(out, "pending", copy)))
+        spark.createDataFrame([(copy, n)], "copy string, n_batches int") \
+            .coalesce(1).write.mode("append").parquet(entry)
+    return int(spark.read.parquet(entry).first()["n_batches"])
 
 
 def resumable_ingest(spark: SparkSession, pages: DataFrame, out: str, *,
@@ -193,34 +208,26 @@ def resumable_ingest(spark: SparkSession, pages: DataFrame, out: str, *,
     stopped ingest started again on the same ``out`` finishes with exactly
     the triples of one uninterrupted ingest.
 
-    Pages are split into batches by a hash of their key. Each batch is
-    written to its own new folder ``triples/batch=<b>/attempt=<id>``; only
-    after that write succeeds is ``(batch, attempt)`` appended to the
-    ``ledger`` table. A restart reads the ledger (one row per batch), skips
-    committed batches, and the result reads only committed attempts, so an
-    interrupted write is never read and no page is written twice.
+    The first run deals the fetches it is given into batches by page; later
+    runs on the same ``out`` go on from there. Each batch reads
+    and parses its own fetches only, and is written to its own new folder
+    ``triples/batch=<b>/attempt=<id>``; only after that write succeeds is
+    ``(batch, attempt)`` appended to the ``ledger`` table. A restart neither
+    reads nor parses finished pages again, and the result reads only
+    committed attempts, so an interrupted write is never read and no page is
+    written twice. A stop costs at most the batch it interrupts.
     """
-    import uuid
-
+    n_batches = _deal_batches(spark, pages, out, pages_per_batch)
+    copy = spark.read.parquet(os.path.join(out, "batches")).first()["copy"]
+    pending = (spark.read.schema(pages.schema).parquet(os.path.join(out, "pending", copy)))
     ledger_path = os.path.join(out, "ledger")
-    try:
-        ledger = spark.read.parquet(ledger_path).collect()
-    except AnalysisException:
-        ledger = None  # first run: no ledger yet
-    c = classify(pages)
-    if ledger:
-        n_batches = int(ledger[0]["n_batches"])
-    else:
-        n_chosen = chosen_fetches(c).count()
-        n_batches = max(1, -(-n_chosen // pages_per_batch))
-    done = {int(r["batch"]) for r in (ledger or [])}
-    chosen = chosen_fetches(c).select(F.col("chosen_fetch_id").alias("fetch_id"), *PAGE_KEY)
+    done = ({int(r["batch"]) for r in spark.read.parquet(ledger_path).collect()}
+            if path_exists(spark, ledger_path) else set())
     committed = 0
     for b in range(n_batches):
         if b in done:
             continue
-        mine = chosen.filter(_page_batch(n_batches) == b).select("fetch_id")
-        rows = binding_triples(c.join(mine, "fetch_id", "left_semi"), PAGE_KEY)
+        rows = ingest_rows(pending.filter(F.col("batch") == b).drop("batch"))
         attempt = uuid.uuid4().hex
         rows.write.mode("errorifexists").parquet(
             os.path.join(out, "triples", f"batch={b}", f"attempt={attempt}"))

@@ -110,8 +110,12 @@ def decode_binding_term(t: dict | None):
 
 @dataclass
 class Page(InputPartition):
+    """A page to read; ``counted`` is how many rows the endpoint's own count
+    puts on it, if it was asked."""
+
     offset: int
-    limit: int | None
+    limit: int
+    counted: int | None = None
 
 
 class SparqlReader(DataSourceReader):
@@ -145,25 +149,38 @@ class SparqlReader(DataSourceReader):
             raise
 
     def partitions(self):
-        n = self.limit if self.limit is not None else self._count()
-        return [Page(o, lim) for o, lim in plan_pages(n, self.page_size)]
+        if self.limit is not None:
+            return [Page(o, lim) for o, lim in plan_pages(self.limit, self.page_size)]
+        n = self._count()
+        return [Page(o, lim, min(lim, n - o)) for o, lim in plan_pages(n, self.page_size)]
 
     def read(self, partition):
         if partition is None:  # no pages planned
             return
-        send = self._transport()
-        text = page_query(self.prefixes, self.pattern, partition.offset, partition.limit,
-                          self.order_by)
-        try:
-            body = json.loads(send(self.endpoint, text))
-            bindings = body["results"]["bindings"]
-        except Exception:
-            if self.on_error == "skip":
-                log.warning("page at offset %d failed; skipped", partition.offset)
+        # An endpoint may cap its answers below the limit asked for, so the
+        # rest of the page is asked for until it is full or nothing follows.
+        got, wanted = 0, partition.limit if partition.counted is None else partition.counted
+        while got < wanted:
+            try:
+                bindings = self._bindings(partition.offset + got, partition.limit - got)
+                if not bindings and partition.counted is not None:
+                    raise ValueError(f"{self.endpoint} counted {wanted} rows from offset "
+                                     f"{partition.offset} but returned {got}")
+            except Exception:
+                if self.on_error == "skip":
+                    log.warning("page at offset %d failed after %d rows; skipped",
+                                partition.offset, got)
+                    return
+                raise
+            if not bindings:
                 return
-            raise
-        for b in bindings:
-            yield tuple(decode_binding_term(b.get(c)) for c in self.columns)
+            for b in bindings:
+                yield tuple(decode_binding_term(b.get(c)) for c in self.columns)
+            got += len(bindings)
+
+    def _bindings(self, offset: int, limit: int) -> list[dict]:
+        text = page_query(self.prefixes, self.pattern, offset, limit, self.order_by)
+        return json.loads(self._transport()(self.endpoint, text))["results"]["bindings"]
 
 
 class SparqlDataSource(DataSource):
@@ -194,7 +211,9 @@ def register(spark, transport=None) -> None:
 
 def scan_source(spark, src, transport=None, on_error: str = "fail"):
     """Read one configured source from its endpoint, with its prefixes,
-    row limit and page size, as ``subject, predicate, object`` terms.
+    row limit and page size, as ``subject, predicate, object`` terms. Rows
+    are ordered, so that pages read at different times neither overlap nor
+    leave gaps.
     ``transport`` is a callable or a ``module:function`` name."""
     if callable(transport):
         register(spark, transport)
@@ -204,6 +223,7 @@ def scan_source(spark, src, transport=None, on_error: str = "fail"):
     reader = (spark.read.format("sparql")
               .option("endpoint", src.endpoint)
               .option("query", src.query_text)
+              .option("order_by", "?subject ?predicate ?object")
               .option("prefixes", json.dumps([list(p) for p in src.prefixes]))
               .option("page_size", "none" if src.page_size is None else str(src.page_size))
               .option("on_error", on_error))

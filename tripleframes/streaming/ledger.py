@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleframes.session import path_exists
+
 
 class EpochLedger:
     def __init__(self, spark: SparkSession, root: str):
@@ -30,11 +30,10 @@ class EpochLedger:
     def committed(self) -> list[tuple[int, str]]:
         """One ``(epoch, attempt)`` per committed epoch (a bounded list: one
         row per micro-batch)."""
-        try:
-            rows = self.spark.read.parquet(self.path).groupBy("epoch").agg(
-                F.min(F.struct("committed_at", "attempt")).alias("c")).collect()
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return []
+        rows = self.spark.read.parquet(self.path).groupBy("epoch").agg(
+            F.min(F.struct("committed_at", "attempt")).alias("c")).collect()
         return sorted((int(r["epoch"]), r["c"]["attempt"]) for r in rows)
 
     def new_attempt(self) -> str:
@@ -52,16 +51,14 @@ class EpochLedger:
             .coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self, table: str, schema) -> DataFrame:
-        """All committed rows of ``table``, with the ``epoch`` they came from."""
-        frames = []
-        for epoch, attempt in self.committed():
-            path = self.table_path(table, epoch, attempt)
-            try:
-                part = self.spark.read.schema(schema).parquet(path)
-            except AnalysisException:
-                continue  # the epoch wrote nothing to this table
-            frames.append(part.withColumn("epoch", F.lit(epoch).cast("long")))
-        if not frames:
+        """All committed rows of ``table``, with the ``epoch`` they came from.
+
+        Every epoch writes each of its tables, so a committed folder that is
+        not there means lost rows and is an error."""
+        paths = [self.table_path(table, epoch, attempt) for epoch, attempt in self.committed()]
+        if not paths:
             return self.spark.createDataFrame([], schema).withColumn(
                 "epoch", F.lit(None).cast("long"))
-        return reduce(DataFrame.unionByName, frames)
+        rows = (self.spark.read.schema(schema).option("basePath", os.path.join(self.root, table))
+                .parquet(*paths))
+        return rows.select(*schema.fieldNames(), F.col("epoch").cast("long").alias("epoch"))

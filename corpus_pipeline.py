@@ -14,6 +14,10 @@ from tripleframes.llm import mixing, near_duplicates, secret_scan, toxicity
 from tripleframes.llm.jobs import pack_documents
 from tripleframes.session import cut_lineage, work_dir
 
+# Runs of words by which near duplicates are found. With shorter ones, texts
+# that differ in more places would be dropped as copies.
+DUPLICATE_WORDS = 5
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the documents in ``dropped``, which is written first: its
@@ -30,7 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).filter(~F.col("kept")))
+    found = near_duplicates.near_duplicates(docs, words=DUPLICATE_WORDS)
+    return _without(docs, found.filter(~F.col("kept")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripleframes.llm import mixing, near_duplicates, personal_data, secret_scan, toxicity
 from tripleframes.session import work_dir
 
@@ -161,6 +162,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_the_pipeline_keeps_texts_that_overlap_less_on_five_words(spark):
+    # One changed word in 40 leaves 82 % of the runs of four words in common, 78 % of five.
+    words = [f"w{i}" for i in range(400)]
+    changed = [f"x{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame(
+        list(enumerate([" ".join(words), " ".join(changed), " ".join(words)])),
+        "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1]
+
+
 def test_a_sketch_fills_and_agrees_as_sets_overlap():
     import numpy as np
 

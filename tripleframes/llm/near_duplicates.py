@@ -12,6 +12,7 @@ looked at, and pairs that merely share a passage are never listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,11 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, same, bands = [], [], []
         for text in batch["text"]:
-            found = shingles(text.as_py())
+            found = shingles(text.as_py(), words)
             sizes.append(len(found))
             same.append(xxhash.xxh3_128_digest(found) if len(found) else None)
             bands.append(band_keys(sketch(found)).view(np.int64) if len(found) else None)
@@ -106,10 +107,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "same": pa.array(same, pa.binary()), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_pydict({"id": batch["id"], "shingles": pa.array(
-            [shingles(t.as_py()).view(np.int64) for t in batch["text"]], pa.list_(pa.int64()))})
+            [shingles(t.as_py(), words).view(np.int64) for t in batch["text"]],
+            pa.list_(pa.int64()))})
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -168,9 +170,11 @@ def _apart(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", words: int = WORDS) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
+    Texts are compared by their runs of ``words`` words; longer runs ask for
+    closer copies, as each changed word breaks as many runs as they are long.
     ``component_id`` is the smallest id that links lead to, and ``kept``
     holds for that document alone. Null, empty and blank texts have no
     shingles and no links. Rows without an id are kept and have no links
@@ -180,7 +184,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     held = pick(docs, id_column, text_column).toDF("id", "text")
     kind = held.schema["id"].dataType.simpleString()
     signed = cut_lineage(held.mapInArrow(
-        _sign, f"id {kind}, size long, same binary, bands array<long>"), "signed")
+        partial(_sign, words=words),
+        f"id {kind}, size long, same binary, bands array<long>"), "signed")
 
     # Equal sets are one node, named by the smallest id.
     nodes = cut_lineage(signed.filter(F.col("id").isNotNull() & (F.col("size") > 0))
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
 
     wanted = crowded.select("id").distinct()
     sets = cut_lineage(held.join(wanted.hint("shuffle_hash"), "id", "left_semi").mapInArrow(
-        _sets, f"id {kind}, shingles array<long>"), "sets")
+        partial(_sets, words=words), f"id {kind}, shingles array<long>"), "sets")
 
     tried = cut_lineage(crowded.filter("id != leader").select(
         F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "tried")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tripleframes.operators import limits
 from tripleframes.operators.limits import bounded, page_plan_rows
 from tripleframes.plans.settings import page_cap
 from tripleframes.sources.sparql import plan_pages
@@ -60,3 +61,23 @@ def test_first_rows_in_scan_order(spark):
     got = [(r.subject, r.predicate, r.object and r.object.value)
            for r in bounded(df, 2, 1).collect()]
     assert sorted(got) == [("a", "p", "y"), ("a", "p", "z")]
+
+
+@pytest.mark.parametrize("weight", [None, 7])
+def test_a_large_limit_is_cut_across_tasks(spark, monkeypatch, weight):
+    # Every solution is there four times.
+    df = spark.range(200_000).select(
+        F.format_string("s%06d", F.col("id") % 50_000).alias("subject"),
+        F.lit("p").alias("predicate"),
+        F.struct(F.lit("uri").alias("kind"), F.lit("v").alias("value"),
+                 F.lit(None).cast("string").alias("datatype"),
+                 F.lit(None).cast("string").alias("lang")).alias("object"),
+        F.lit(weight or 1).cast("long").alias("n"))
+    column = weight and "n"
+    got = bounded(df, 150_001, None, weight_col=column)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan and "TakeOrdered" not in plan
+    monkeypatch.setattr(limits, "ONE_TASK_ROWS", 1_000_000)
+    expected = bounded(df, 150_001, None, weight_col=column)
+    assert got.agg(F.sum("n")).first()[0] == 150_001
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()

@@ -8,15 +8,23 @@ ones in a fixed order, so the result is reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripleframes.plans.settings import page_cap
+from tripleframes.session import cut_lineage
 
 SCAN_ORDER = ["subject", "predicate", "object.kind", "object.value",
               "object.datatype", "object.lang"]
 
+# Limits above this many rows are cut across tasks.
+ONE_TASK_ROWS = 100_000
+
+_TIE = "_bd_tie"
+_PART = "_bd_part"
+_ROOM = "_bd_room"
+
 
 def bounded(solutions: DataFrame, row_limit: int | None, page_size: int | None,
             weight_col: str | None = None) -> DataFrame:
@@ -25,8 +33,9 @@ def bounded(solutions: DataFrame, row_limit: int | None, page_size: int | None,
 
     With ``weight_col`` each row stands for that many solutions and the last
     kept row may be cut down. Only the first ``cap`` rows can contribute,
-    so the cut is made on a top-``cap`` selection whose size is the limit
-    itself, not the data.
+    so up to ``ONE_TASK_ROWS`` the cut is made in one task on a top-``cap``
+    selection whose size is the limit itself, not the data. Beyond that,
+    rows are range partitioned and no task gets all that are kept.
     """
     cap = page_cap(row_limit, page_size)
     if cap is None:
@@ -34,6 +43,8 @@ def bounded(solutions: DataFrame, row_limit: int | None, page_size: int | None,
     if cap == 0:
         return solutions.filter(F.lit(False))
     order = [F.col(c).asc_nulls_first() for c in SCAN_ORDER]
+    if cap > ONE_TASK_ROWS:
+        return _cut_in_ranges(solutions, cap, order, weight_col)
     top = solutions.orderBy(*order).limit(cap)
     if weight_col is None:
         return top
@@ -44,6 +55,34 @@ def bounded(solutions: DataFrame, row_limit: int | None, page_size: int | None,
             .filter(F.col(weight_col) > 0))
 
 
+def _cut_in_ranges(solutions: DataFrame, cap: int, order: list[Column],
+                   weight_col: str | None) -> DataFrame:
+    """The first ``cap`` solutions: whole ranges of the scan order, and the
+    beginning of the one in which the limit falls."""
+    weight = F.lit(1) if weight_col is None else F.col(weight_col)
+    # The tie-breaker spreads a pile of equal solutions over tasks.
+    ranged = cut_lineage(
+        solutions.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(*order, _TIE).withColumn(_PART, F.spark_partition_id()), "ranged")
+    # One row per task.
+    sizes = ranged.groupBy(_PART).agg(F.sum(weight).alias("n")).collect()
+    before = 0
+    for last, n in sorted(sizes):
+        if before + n > cap:
+            break
+        before += n
+    else:
+        return ranged.select(solutions.columns)
+    w = (Window.partitionBy(_PART).orderBy(*order, _TIE)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    room = F.lit(cap - before) - F.coalesce(F.sum(weight).over(w), F.lit(0))
+    cut = ranged.filter(F.col(_PART) == last).withColumn(_ROOM, room).filter(F.col(_ROOM) > 0)
+    if weight_col is not None:
+        cut = cut.withColumn(weight_col, F.least(weight, _ROOM).cast("long"))
+    return (ranged.filter(F.col(_PART) < last).select(solutions.columns)
+            .unionByName(cut.select(solutions.columns)))
+
+
 PAGE_PLAN = T.StructType([
     T.StructField("job_name", T.StringType()),
     T.StructField("source_rank", T.IntegerType()),

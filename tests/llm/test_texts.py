@@ -197,6 +197,18 @@ def test_toxicity_on_labels_held_out(spark):
     assert any(r.held_out for r in rows)
 
 
+def test_toxicity_knows_every_telling_term(spark):
+    # 250 made-up insults; each toxic text has the ten of one group.
+    insults = [[f"{chr(97 + k)}{n}" for n in "klmnopqrst"] for k in range(25)]
+    texts = [" ".join(f"{word} {i}q{k}" for k, word in enumerate(
+        insults[i // 6 % 25] if i % 6 == 0 else [f"{i}p{n}" for n in range(10)]))
+        for i in range(3600)]
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(3600)],
+                                   "doc_id long, toxic int")
+    rows = toxicity.toxicity(table(spark, texts), labels).collect()
+    assert [r.doc_id for r in rows if r.predicted != int(r.doc_id % 6 == 0)] == []
+
+
 def test_the_block_index_finds_the_nearest_examples():
     import numpy as np
 

@@ -23,7 +23,6 @@ from tripleframes.llm.columns import pick
 from tripleframes.session import cut_lineage
 
 EXAMPLES = 2_000  # at most, of each label
-TERMS = 200  # at most
 NEIGHBOURS = 40
 REJECTED = 0.7
 BLOCK = 64
@@ -79,8 +78,8 @@ def examples(labels: DataFrame, most: int) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def telling_terms(learned: DataFrame, most: int) -> list[str]:
-    """Terms that one label has much more often than the other.
+def telling_terms(learned: DataFrame) -> list[str]:
+    """All terms that one label has much more often than the other.
 
     ``learned`` is ``(id, toxic, text)``. A term counts once per document and
     once per pair of words around it (a beginning, once per word that has it),
@@ -122,35 +121,65 @@ def telling_terms(learned: DataFrame, most: int) -> list[str]:
     chosen = (by_term.withColumn("chi", chi)
               .filter((F.greatest(ratio, 1 / ratio) >= MIN_RATIO)
                       & (F.col("chi") >= MIN_CHI_SQUARE))
-              .orderBy(F.desc("chi"), "term").limit(most).select("term").collect())
-    return [r["term"] for r in chosen]
+              .select("term").collect())
+    return sorted(r["term"] for r in chosen)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
 
 
 class ExampleIndex:
-    """Labelled examples by term, in blocks of similar ones."""
+    """Labelled examples by term, in blocks of similar ones.
 
-    def __init__(self, ids: list, weights: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray,
-                 base_rate: float):
-        order = np.lexsort((np.arange(len(ids)), weights.argmax(axis=1))) if len(ids) else []
+    ``weights`` has a row per example and a column per term, or is the row
+    numbers, term numbers and values of those above zero. Only these are
+    held, in runs of one term and block.
+    """
+
+    def __init__(self, ids: list, weights: np.ndarray | tuple, toxic: np.ndarray,
+                 stands_for: np.ndarray, base_rate: float):
+        rows, terms, values = weights if isinstance(weights, tuple) else (
+            *np.nonzero(weights), weights[np.nonzero(weights)])
+        # Examples with the same heaviest term are similar.
+        heaviest = np.zeros(len(ids), np.int64)
+        rising = np.lexsort((-terms, values))
+        heaviest[rows[rising]] = terms[rising]
+        order = np.argsort(heaviest, kind="stable")
         self.ids = [ids[i] for i in order]
-        self.weights = weights[order] if len(ids) else weights
         self.toxic, self.stands_for = toxic[order], stands_for[order]
         self.base_rate = base_rate
-        starts = range(0, len(ids), BLOCK)
-        self.highest = np.array([self.weights[s:s + BLOCK].max(axis=0) for s in starts]).reshape(
-            len(starts), weights.shape[1])
+
+        rows = np.argsort(order)[rows]
+        by_term = np.lexsort((rows, terms))
+        self.rows, self.values, terms = rows[by_term], values[by_term], terms[by_term]
+        blocks = self.rows // BLOCK
+        new = np.append(True, (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1]))
+        self.starts = np.flatnonzero(new[:len(terms)])
+        self.ends = np.append(self.starts[1:], len(terms))[:len(self.starts)]
+        self.terms, self.blocks = terms[self.starts], blocks[self.starts]
+        self.highest = np.maximum.reduceat(self.values, self.starts) if len(terms) else self.values
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple:
         """Numbers and cosines of the ``k`` nearest examples, nearest first."""
-        most = self.highest[:, terms] @ weights
+        first, last = (np.searchsorted(self.terms, terms, side) for side in ("left", "right"))
+        runs, weights = _ranges(first, last), np.repeat(weights, last - first)
+        blocks = self.blocks[runs]
+        most = np.bincount(blocks, self.highest[runs] * weights)
         at, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-most, kind="stable"):
             if most[block] <= 0 or len(at) == k and most[block] < cosines[-1] - 1e-12:
                 break
-            rows = slice(block * BLOCK, (block + 1) * BLOCK)
-            here = self.weights[rows, terms] @ weights
-            at = np.concatenate([at, np.flatnonzero(here > 0) + rows.start])
-            cosines = np.concatenate([cosines, here[here > 0]])
+            here = blocks == block
+            starts, ends = self.starts[runs[here]], self.ends[runs[here]]
+            held = _ranges(starts, ends)
+            found = np.bincount(self.rows[held] - block * BLOCK,
+                                self.values[held] * np.repeat(weights[here], ends - starts))
+            near = np.flatnonzero(found > 0)
+            at = np.concatenate([at, near + block * BLOCK])
+            cosines = np.concatenate([cosines, found[near]])
             best = np.lexsort((at, -cosines))[:k]
             at, cosines = at[best], cosines[best]
         return at, cosines
@@ -185,11 +214,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         pick(labels, id_column, label_column).toDF("id", "toxic"), EXAMPLES), "examples")
     # At most 2 * EXAMPLES rows, so safe to broadcast.
     learned = cut_lineage(held.join(F.broadcast(known), "id").dropDuplicates(["id"]), "learned")
-    terms = telling_terms(learned, TERMS)
+    terms = telling_terms(learned)
     number = {term: i for i, term in enumerate(terms)}
     # Most words share no beginning with a telling term and need one look.
-    shortest = min([STEMS[0], *(len(term.split("*")[0].rstrip("-")) for term in terms)])
-    starts = {term[:shortest] for term in terms}
+    starts = {term.split("*")[0].rstrip("-")[:STEMS[0]] for term in terms}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +225,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             for text in batch["text"]:
                 n = Counter()
                 for word, times in Counter(_words(text.as_py())).items():
-                    if word[:shortest] in starts:
+                    if word[:STEMS[0]] in starts:
                         for term in _terms(word):
                             n[term] += times
                 here = {number[level]: times for term, times in n.items()
@@ -217,9 +245,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     rows = (counted.join(F.broadcast(learned.drop("text")), "id").dropDuplicates(["id"])
             .orderBy("id").collect())
     told = [r for r in rows if r["terms"]]
-    weights = np.zeros((len(told), len(terms)))
-    for i, r in enumerate(told):
-        weights[i, r["terms"]] = _weighted(np.array(r["terms"]), np.array(r["counts"]), idf)
+    weights = (np.array([i for i, r in enumerate(told) for _ in r["terms"]], np.int64),
+               np.array([term for r in told for term in r["terms"]], np.int64),
+               np.concatenate([np.empty(0), *(
+                   _weighted(np.array(r["terms"]), np.array(r["counts"]), idf) for r in told)]))
     untold = [r for r in rows if not r["terms"]]
     stand = sum(r["stands_for"] for r in untold)
     index = ExampleIndex(

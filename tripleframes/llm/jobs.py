@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleframes.llm import (
+    alignment,
     hamming_search,
     inner_products,
     mixing,
@@ -24,6 +25,7 @@ from tripleframes.llm import (
     token_counts,
     token_store,
     toxicity,
+    whitening,
 )
 from tripleframes.session import work_dir
 
@@ -93,3 +95,15 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels not held out."""
     return toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tokens of a byte-level and a sentence-piece tokenizer stand for
+    each other, for every document and counted over all."""
+    return alignment.align(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                           _tokenizer("piece_bpe_32k.model"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 8 whitened components of every vector."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=8)

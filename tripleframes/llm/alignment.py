@@ -353,16 +353,19 @@ class WordList(dict):
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, bytes]]:
         numbers = [np.fromiter(map(self.__getitem__, words_of(t)), "<u4") if t else None for t in texts]
         self._learn(list(self)[len(self._groups):])
+        good = []
         for at in numbers:
             n_a, n_b, n_groups, _, misspelled = (
                 self._known[at].sum(axis=0).tolist() if at is not None else (0, 0, 0, 0, 1))
             if misspelled:
                 yield 0, 0, 0, "", b""
                 continue
-            self._times += np.bincount(at, minlength=len(self))
-            self.used += len(at)
+            good.append(at)
             groups = ";".join(map(self._groups.__getitem__, at.tolist()))
             yield n_a, n_b, n_groups, hashlib.sha256(groups.encode()).hexdigest(), at.tobytes()
+        if good:
+            self._times += np.bincount(np.concatenate(good), minlength=len(self))
+            self.used += sum(map(len, good))
 
     def _learn(self, words: list[str]) -> None:
         known = []

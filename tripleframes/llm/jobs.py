@@ -17,6 +17,7 @@ from tripleframes.llm import (
     alignment,
     hamming_search,
     inner_products,
+    language_model,
     mixing,
     near_duplicates,
     packing,
@@ -107,3 +108,8 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
 def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first 8 whitened components of every vector."""
     return whitening.whiten(_table(spark, folder, "embeddings"), components=8)
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of most of them."""
+    return language_model.score(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))

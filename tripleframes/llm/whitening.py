@@ -9,21 +9,18 @@ vectors on it once more (Rayleigh-Ritz) makes it exact to double precision.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleframes.llm.columns import pick
+from tripleframes.llm.trees import combined, per_task
 from tripleframes.session import cut_lineage
 
 SCALE, OFFSET = 1024, 100_000
-# How many tables of one task are combined by another.
-FAN = 32
 
 
 def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -140,37 +137,6 @@ def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
-def _combined(parts: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-    """One array from the column ``state`` of ``parts``, which has a row for
-    each task: combined as a tree, in tasks. Nothing if there are no rows."""
-    def some(rows: pa.Table) -> pa.Table:
-        states = (np.array(s.as_py()) for s in rows.sort_by("part")["state"])
-        return pa.table({"part": [rows["part"][0].as_py() // FAN],
-                         "state": pa.array([reduce(combine, states)], pa.list_(pa.float64()))})
-
-    schema = "part long, state array<double>"
-    parts = cut_lineage(parts, "spectra")
-    while True:
-        count, most = parts.agg(F.count("part"), F.max("part")).first()
-        if count < 2:
-            held = parts.collect()  # one row
-            return np.array(held[0]["state"]) if held else None
-        parts = cut_lineage(parts.groupBy(F.floor(F.col("part") / FAN)).applyInArrow(
-            some, schema), "spectra")
-
-
-def _per_task(rows: DataFrame, of: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> DataFrame:
-    """One row for each task with the array that ``of`` makes of its rows."""
-    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = of(batches)
-        if state is not None:
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array([TaskContext.get().partitionId()], pa.int64()),
-                "state": pa.array([state], pa.list_(pa.float64()))})
-
-    return rows.mapInArrow(one, "part long, state array<double>")
-
-
 def _packed(s: Spectrum) -> np.ndarray:
     # Sums in two parts, which doubles hold exactly.
     return np.concatenate([[s.n], s.mean, s.sums >> 32, s.sums & 0xFFFFFFFF, s.values,
@@ -194,7 +160,7 @@ def spectrum(vectors: DataFrame, size: int) -> Spectrum | None:
                 s.add(vector)
         return _packed(s) if s.n else None
 
-    state = _combined(_per_task(vectors.select("x"), of), lambda a, b: _packed(
+    state = combined(per_task(vectors.select("x"), of), lambda a, b: _packed(
         _unpacked(a, size).combine(_unpacked(b, size))))
     return None if state is None else _unpacked(state, size)
 
@@ -217,7 +183,7 @@ def refined(vectors: DataFrame, near: Spectrum) -> tuple[np.ndarray, np.ndarray]
             total += along.T @ along
         return total.ravel()
 
-    total = _combined(_per_task(vectors.select("x"), of), np.add).reshape(size, size)
+    total = combined(per_task(vectors.select("x"), of), np.add).reshape(size, size)
     values, turn = np.linalg.eigh(total / near.n)
     found = (basis @ turn)[:, ::-1]
     # Of both directions, the one whose largest entry is positive.
@@ -285,7 +251,7 @@ def whiten(table: DataFrame, components: int = 8, id_column: str = "vec_id",
             return sums.ravel()
 
         done = cut_lineage(vectors.mapInArrow(project, schema), "whitened")
-        sums = _combined(_per_task(done.select("whitened"), moments), np.add).reshape(-1, k) / near.n
+        sums = combined(per_task(done.select("whitened"), moments), np.add).reshape(-1, k) / near.n
         off = np.abs(sums[:k] - np.outer(sums[k], sums[k]) - np.eye(k))[np.ix_(varies, varies)]
         error = float(off.max()) if off.size else 0.0
     shares = F.array(*(F.lit(float(v / total) if total else 0.0) for v in values[:components])).cast(

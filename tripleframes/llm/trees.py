@@ -25,7 +25,7 @@ def combined(parts: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.nd
     """One array from the column ``state`` of ``parts``, which has a row for
     each task: combined as a tree, in tasks. Nothing if there are no rows."""
     def some(rows: pa.Table) -> pa.Table:
-        states = (np.array(s.as_py()) for s in rows.sort_by("part")["state"])
+        states = (s.values.to_numpy() for s in rows.sort_by("part")["state"])
         return pa.table({"part": [rows["part"][0].as_py() // FAN],
                          "state": pa.array([reduce(combine, states)], pa.list_(pa.float64()))})
 

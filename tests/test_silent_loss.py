@@ -49,6 +49,19 @@ def test_a_file_with_a_renamed_column_fails_the_load(spark):
         runs.load_graph_files(spark, tmp)
 
 
+@pytest.mark.parametrize("column", ["predicate", "object", "harvested_at"])
+@pytest.mark.parametrize("short_first", [True, False])
+def test_a_file_that_lacks_a_column_fails_the_load(spark, column, short_first):
+    tmp = tempfile.mkdtemp(prefix="run-")
+    for name in ("entity_graph", "alt_graph"):
+        rows = spark.read.parquet(os.path.join(data_folder("odd"), f"{name}.parquet")).limit(20)
+        path = os.path.join(tmp, f"{name}.parquet")
+        for part in sorted([rows.drop(column), rows], key=lambda r: len(r.columns), reverse=not short_first):
+            part.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(ValueError):
+        runs.load_graph_files(spark, tmp)
+
+
 def test_a_lost_epoch_is_an_error(spark):
     ledger = EpochLedger(spark, tempfile.mkdtemp(prefix="run-"))
     df = spark.range(3)

@@ -80,6 +80,16 @@ def neighbour_fanout(edges: DataFrame, table: DataFrame) -> DataFrame:
     ).withColumn("solutions", F.col("edges") * F.col("triples"))
 
 
+def files_without_values(table: DataFrame) -> DataFrame:
+    """``(file, columns)``: files of a table with rows but, in some columns, no
+    value at all."""
+    counts = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        *(F.count(c).alias(c) for c in table.columns))
+    empty = F.filter(F.array(*(F.when(F.col(c) == 0, F.lit(c)) for c in table.columns)),
+                     lambda c: c.isNotNull())
+    return counts.select("file", empty.alias("columns")).filter(F.size("columns") > 0)
+
+
 def load_validation(table: DataFrame) -> DataFrame:
     """Each row of a graph table with the first failing check, or ``ok``."""
     o = F.col("object")

@@ -409,9 +409,9 @@ def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -
     rows to ``<out>/validated/<table>`` and the rest, with their reason, to
     ``<out>/quarantine/<table>``; return row counts per reason.
 
-    A table fails if any of its files has a column of another name or type;
-    Spark merges the schemas of all files in a distributed pass. A column
-    that a file merely lacks is null, so its rows go to quarantine."""
+    A table fails, before anything is written, if one of its files has a column
+    of another name or type, or lacks a declared one. A column that a file lacks
+    reads as null, so a file in which no row has a value of a column lacks it."""
     import os
     from functools import reduce
     from tripleframes.schema import GRAPH_TABLE
@@ -421,10 +421,14 @@ def load_graph_files(spark: SparkSession, folder: str, out: str | None = None) -
     for name in ("entity_graph", "alt_graph"):
         path = table_path(folder, name)
         found = spark.read.option("mergeSchema", "true").parquet(path).schema
-        if [(f.name, f.dataType) for f in found] != [(f.name, f.dataType) for f in GRAPH_TABLE]:
+        if {f.name: f.dataType for f in found} != {f.name: f.dataType for f in GRAPH_TABLE}:
             raise ValueError(f"{path}: schema {found.simpleString()} differs from "
                              f"{GRAPH_TABLE.simpleString()}")
-        checked = profiles.load_validation(spark.read.schema(GRAPH_TABLE).parquet(path))
+        table = spark.read.schema(GRAPH_TABLE).parquet(path)
+        lacking = profiles.files_without_values(table).first()
+        if lacking:
+            raise ValueError(f"{lacking['file']} has no values of {', '.join(lacking['columns'])}")
+        checked = profiles.load_validation(table)
         checked.filter(F.col("reason") == "ok").drop("reason").write.mode("errorifexists") \
             .parquet(os.path.join(out, "validated", name))
         checked.filter(F.col("reason") != "ok").write.mode("errorifexists") \

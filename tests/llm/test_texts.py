@@ -52,7 +52,8 @@ PERSONAL = [
     "a@b.c_d@e.f", "x@@y.z a@b a@b.", "\U0001f600 999.1.1.1 1.2.3.4.5.6.7.8",
     "0001.02.255.0256 10001.1.1.1 00001.1.1.1", "4111 1111 1111 1111 and 4111-1111-1111-1111-",
     "+1 (555) 123-4567+49 30 1234567)", None, "", "1 2 3 4 5  6", "+1((((", "+" + "9" * 50_000,
-    "\xe9.\xfc@x.y.z" * 3, "@" * 1000 + "1." * 3000, "a@b.c " * 2000]
+    "\xe9.\xfc@x.y.z" * 3, "@" * 1000 + "1." * 3000, "a@b.c " * 2000,
+    "x a@b.c \U0001f600" * 50_000, "AB12" + "A" * 90_000, "AB12 CDEF " * 9_000]
 
 
 def test_personal_data_equals_plain_matching(spark):
@@ -82,7 +83,7 @@ def secret(text):
 SECRETS = [
     "secret=token:abcdefgh", "\U0001f600 PassWord : 'abc.def' token==abc token='=abcdef",
     "AKIAAKIA" + "A" * 12, None, "", "f" * 24 + "g" + "f" * 23, "a" * 100_000,
-    "token = \"" + "0a" * 20 + "\" tail", "token=abcdef" * 2000, "plain words"]
+    "token = \"" + "0a" * 20 + "\" tail", "token=abcdef" * 2000, "plain words", "token=abcdef, " * 50_000]
 
 
 def test_secrets_equal_plain_matching_for_all_copies(spark):

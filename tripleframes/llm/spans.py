@@ -7,11 +7,15 @@ front of it (back to the previous match of the same pattern).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,found:string,before:string>"
 CONTEXT = 40
+# Appending copies an array, so long lists of matches are built in blocks.
+BLOCK = 256
 
 
 def find(text: Column, pattern: str, when: Column) -> Column:
@@ -24,7 +28,7 @@ def find(text: Column, pattern: str, when: Column) -> Column:
     pieces = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
 
     def step(so_far: Column, piece: Column) -> Column:
         begin = so_far["at"] + F.length(piece["gap"])
@@ -34,8 +38,32 @@ def find(text: Column, pattern: str, when: Column) -> Column:
         return F.when(piece["hit"].isNull(), so_far).otherwise(
             F.struct(end.alias("at"), F.array_append(so_far["spans"], span).alias("spans")))
 
-    found = F.aggregate(pieces, start, step, lambda done: done["spans"])
-    return F.when(when, found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def placed(some: Column, start: Column) -> Column:
+        return F.aggregate(some, F.struct(start.alias("at"), none.alias("spans")), step,
+                           lambda done: done["spans"])
+
+    def blocks(pieces: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")),
+                           lambda i: F.slice(pieces, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.coalesce(
+            F.length(p["hit"]), F.lit(0)))
+
+    def starts(blocks: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(blocks, first, lambda so_far, block: F.struct(
+            (so_far["at"] + length(block)).alias("at"),
+            F.array_append(so_far["starts"], so_far["at"]).alias("starts")), lambda done: done["starts"])
+
+    found = _with(pieces, lambda p: F.when(F.size(p) <= BLOCK, placed(p, F.lit(0))).otherwise(
+        _with(blocks(p), lambda b: F.flatten(F.zip_with(b, starts(b), placed)))))
+    return F.when(when, found).otherwise(none)
+
+
+def _with(value: Column, of: Callable[[Column], Column]) -> Column:
+    """``of`` a value that is computed only once."""
+    return F.get(F.transform(F.array(value), of), 0)
 
 
 def digits(found: Column) -> Column:

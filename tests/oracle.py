@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["entity_graph", "alt_graph", "result_pages", "source_queries", "job_targets",
-          "indexed_documents"]
+          "indexed_documents", "graph_changes"]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -76,7 +76,7 @@ def test_ntriples_lines(spark):
     xsd = "http://www.w3.org/2001/XMLSchema#"
     rows = [
         ("http://e/a b", "http://p", ("uri", 'http://o/<x>"{}|^`\\', None, None)),
-        ("_:b1", "http://p", ("literal", 'say "hi"\\\n\r\té ', vocab.XSD_STRING, None)),
+        ("_:b1", "http://p", ("literal", 'say "hi"\\\n\r\té', vocab.XSD_STRING, None)),
         ("http://e", "http://p", ("literal", "x", vocab.RDF_LANG_STRING, "en")),
         ("http://e", "http://p", ("literal", "1", xsd + "int", None)),
         ("http://e", "http://p", ("literal", "n", None, None)), ("http://e", "http://p", ("literal", "n", None, None)),
@@ -90,7 +90,7 @@ def test_ntriples_lines(spark):
     odd = "".join(code.get(c, c) for c in 'http://o/<x>"{}|^`\\')
     assert sorted(r.line for r in ntriples.lines(triples).collect()) == sorted([
         f"<http://e/a{code[' ']}b> <http://p> <{odd}> .",
-        '_:b1 <http://p> "say \\"hi\\"\\\\\\n\\r\té " .', '<http://e> <http://p> "x"@en .',
+        '_:b1 <http://p> "say \\"hi\\"\\\\\\n\\r\té" .', '<http://e> <http://p> "x"@en .',
         f'<http://e> <http://p> "1"^^<{xsd}int> .', '<http://e> <http://p> "n" .'])
 
 

@@ -6,8 +6,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import re
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,7 +178,6 @@ def test_the_pipeline_keeps_texts_that_overlap_less_on_five_words(spark):
 
 
 def test_a_sketch_fills_and_agrees_as_sets_overlap():
-    import numpy as np
 
     one = near_duplicates.sketch(np.array([7], np.uint64), 64)
     assert len(one) == 64 and (one < 1 << 63).all()
@@ -210,9 +212,49 @@ def test_toxicity_knows_every_telling_term(spark):
     assert [r.doc_id for r in rows if r.predicted != int(r.doc_id % 6 == 0)] == []
 
 
-def test_the_block_index_finds_the_nearest_examples():
-    import numpy as np
+def test_toxicity_equals_comparing_with_every_example(spark):
+    # No word tells the labels apart here, so all words weigh by rarity alone.
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"v{int(n)}" for n in random.zipf(1.5, 30) % 400) for _ in range(240)]
+    toxic = [int(i % 3 == 0) for i in range(240)]
+    docs = [*texts, *texts[:60], "", None, "unseen words", "v1 " * 200_000 + texts[7]]
+    found = {r.doc_id: r for r in toxicity.toxicity(
+        table(spark, docs), spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")).collect()}
+
+    counts = [collections.Counter((text or "").split()) for text in docs]
+    having = collections.Counter(word for n in counts for word in n)
+    examples = [i for i in range(240) if zlib.crc32(str(i).encode()) % 3 != 1]
+    seen = {word for i in examples for word in counts[i]}
+    rate = sum(toxic[i] for i in examples) / len(examples)
+
+    def vector(n):
+        weights = {word: (1 + math.log(times)) * math.log1p(
+            len(docs) / (having[word] if word in seen else 1)) for word, times in n.items()}
+        length = math.hypot(*weights.values())
+        return {word: weight / length for word, weight in weights.items()}
+
+    vectors = [vector(n) for n in counts]
+    for i, one in enumerate(vectors):
+        near = sorted(((sum(weight * vectors[e].get(word, 0) for word, weight in one.items()), e)
+                       for e in examples), reverse=True)[:toxicity.NEIGHBOURS]
+        votes = [(c * c / ((1 - c) ** 2 + toxicity.CLOSEST), toxic[e]) for c, e in near if c > 0]
+        doubt = toxicity.DOUBT
+        expected = (sum(v * t for v, t in votes) + doubt * rate) / (sum(v for v, _ in votes) + doubt)
+        assert found[i].score == pytest.approx(expected, abs=1e-4), i
+        if i % 240 in examples and i < 300:
+            assert texts[found[i].evidence[0]] == docs[i]
+            assert found[i].predicted == toxic[i % 240]
+
+
+def test_toxicity_without_documents_or_labels(spark):
+    docs = table(spark, ["one text", None])
+    labels = spark.createDataFrame([(0, 1), (None, 0), (1, None)], "doc_id long, toxic int")
+    assert toxicity.toxicity(docs.limit(0), labels).count() == 0
+    for some in (labels, labels.limit(0)):
+        assert [(r.score, r.predicted) for r in toxicity.toxicity(docs, some).collect()] == [(0.0, 0)] * 2
+
 
+def test_the_block_index_finds_the_nearest_examples():
     random = np.random.default_rng(2)
     weights = random.random((500, 12)) * (random.random((500, 12)) < 0.3)
     index = toxicity.ExampleIndex(list(range(500)), weights, np.zeros(500), np.ones(500), 0.0)

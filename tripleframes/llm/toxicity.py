@@ -1,11 +1,11 @@
 """Toxicity by the nearest labelled examples.
 
 Documents are compared with labelled ones by the cosine of their TF-IDF
-vectors, over the terms that tell the two labels apart. The examples lie in
-an inverted index in blocks that know their largest weight per term, so that
-blocks which can't hold a near example are skipped and the nearest found are
-exact. Their labels, weighted by nearness, are the score; the examples
-themselves are the evidence.
+vectors over all words; terms that tell the two labels apart weigh more. The
+examples lie in an inverted index in blocks that know their largest weight per
+term, so that blocks which can't hold a near example are skipped and the
+nearest found are exact. Their labels, weighted by nearness, are the score;
+the examples themselves are the evidence.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ BLOCK = 64
 # A term must be so many times likelier in one label, and be so far beyond
 # chance that few of a million terms get there without cause.
 MIN_RATIO, MIN_CHI_SQUARE = 4.0, 30.0
+# How many times more than other words such a term weighs.
+EMPHASIS = 30.0
+# Keeps the vote of an exact copy finite, yet above that of any crowd.
+CLOSEST = 1e-8
 # Weight of the examples' overall rate next to the votes.
 DOUBT = 0.05
 
@@ -168,45 +172,109 @@ class ExampleIndex:
         runs, weights = _ranges(first, last), np.repeat(weights, last - first)
         blocks = self.blocks[runs]
         most = np.bincount(blocks, self.highest[runs] * weights)
-        at, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-most, kind="stable"):
-            if most[block] <= 0 or len(at) == k and most[block] < cosines[-1] - 1e-12:
-                break
-            here = blocks == block
+        promising = np.argsort(-most, kind="stable")
+        place = np.argsort(promising)[blocks]
+        cosines, least = np.zeros(len(self.ids)), 0.0
+        # More blocks at a time, the longer the search takes.
+        done, size = 0, 2
+        while done < len(promising) and most[promising[done]] > max(0.0, least - 1e-12):
+            here = (place >= done) & (place < done + size)
             starts, ends = self.starts[runs[here]], self.ends[runs[here]]
             held = _ranges(starts, ends)
-            found = np.bincount(self.rows[held] - block * BLOCK,
-                                self.values[held] * np.repeat(weights[here], ends - starts))
-            near = np.flatnonzero(found > 0)
-            at = np.concatenate([at, near + block * BLOCK])
-            cosines = np.concatenate([cosines, found[near]])
-            best = np.lexsort((at, -cosines))[:k]
-            at, cosines = at[best], cosines[best]
-        return at, cosines
+            cosines += np.bincount(self.rows[held], self.values[held] * np.repeat(
+                weights[here], ends - starts), minlength=len(cosines))
+            if len(cosines) > k:
+                least = np.partition(cosines, -k)[-k]
+            done, size = done + size, size * 2
+        at = np.flatnonzero((cosines > 0) & (cosines >= least))
+        at = at[np.lexsort((at, -cosines[at]))[:k]]
+        return at, cosines[at]
 
     def score(self, at: np.ndarray, cosines: np.ndarray) -> float:
-        """The share of toxic votes. Without a near example, the base rate of
-        documents that have none of the terms."""
-        votes = cosines ** 2 * self.stands_for[at]
+        """The share of toxic votes, or the base rate without a near example.
+        Votes fall with the square of the distance."""
+        votes = cosines ** 2 / ((1 - cosines) ** 2 + CLOSEST) * self.stands_for[at]
         total = votes.sum() + DOUBT
         return float((votes @ self.toxic[at] + DOUBT * self.base_rate) / total)
 
 
-def _weighted(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[terms]
+class Terms:
+    """Counts the terms of texts: all words, and the telling terms among
+    their beginnings and repeats."""
+
+    def __init__(self, telling: list[str]):
+        self.telling = set(telling)
+        # Most words share no beginning with a telling term and need one look.
+        self.starts = {term.split("*")[0].rstrip("-")[:STEMS[0]] for term in telling}
+
+    def count(self, text: str | None) -> dict[str, int]:
+        words = Counter(_words(text))
+        more = Counter()
+        for word, times in words.items():
+            if word[:STEMS[0]] in self.starts:
+                for term in _terms(word):
+                    more[term] += times
+        return words | {level: times for term, times in more.items()
+                        for level in _levels(term, times) if level in self.telling}
+
+
+def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(counts)) * idf
     return weights / np.sqrt((weights ** 2).sum())
 
 
+def _counted(learned: DataFrame, terms: Terms) -> pa.Table:
+    """``(id, toxic, stands_for, terms, counts)`` of the examples, by id."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [terms.count(text.as_py()) for text in batch["text"]]
+            yield batch.drop_columns(["text"]).append_column(
+                "terms", pa.array([list(n) for n in found], pa.list_(pa.string()))).append_column(
+                "counts", pa.array([list(n.values()) for n in found], pa.list_(pa.int64())))
+
+    rest = learned.select("id", "toxic", "stands_for", "text")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rest.schema if f.name != "text")
+    return rest.mapInArrow(count, f"{kinds}, terms array<string>, counts array<long>").orderBy(
+        "id").toArrow()
+
+
+def _idf(held: DataFrame, terms: Terms, number: dict[str, int]) -> tuple[np.ndarray, float]:
+    """The weight of each numbered term, by how few of all texts have it, and
+    that of a term which only one text has."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, having = 0, np.zeros(len(number), np.int64)
+        for batch in batches:
+            texts += len(batch)
+            for text in batch["text"]:
+                having[[number[term] for term in terms.count(text.as_py()) if term in number]] += 1
+        had = np.flatnonzero(having)
+        yield pa.RecordBatch.from_pydict({
+            "term": np.append(had, -1), "n": np.append(having[had], texts)})
+
+    counts = held.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(
+        F.sum("n").alias("n")).toArrow()
+    which, n = counts["term"].to_numpy(), counts["n"].to_numpy()
+    texts = n[which < 0].sum()
+    having = np.ones(len(number))
+    having[which[which >= 0]] = n[which >= 0]
+    idf = np.log1p(texts / having)
+    idf[[number[term] for term in terms.telling if term in number]] *= EMPHASIS
+    return idf, float(np.log1p(texts))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
              text_column: str = "text", label_column: str = "toxic") -> DataFrame:
     """``(id, held_out, score, predicted, evidence)`` for every row of ``docs``.
 
     Learns from at most ``EXAMPLES`` documents of each label that are not
     held out and whose texts are in ``docs``; how common a term is, is
-    counted over all of ``docs``. ``evidence`` lists the three nearest
-    examples. Null and empty texts, and those without any telling term, get
-    the rate at which such examples are toxic. Without examples of both
-    labels, every score is 0. Repeated rows repeat; null ids are scored.
+    counted over all of ``docs``. A word that no example has only lengthens
+    a document's vector and weighs like one that a single document has.
+    ``evidence`` lists the three nearest examples; a copy of an example has
+    one of that text first. Null and empty texts, and those that share no word
+    with an example, get the rate at which examples are toxic. Without
+    examples of both labels, every score is 0. Repeated rows repeat; null ids
+    are scored. ``docs`` is read three times and must not change in between.
     """
     held = pick(docs, id_column, text_column).toDF("id", "text")
     kind = held.schema["id"].dataType.simpleString()
@@ -214,63 +282,42 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         pick(labels, id_column, label_column).toDF("id", "toxic"), EXAMPLES), "examples")
     # At most 2 * EXAMPLES rows, so safe to broadcast.
     learned = cut_lineage(held.join(F.broadcast(known), "id").dropDuplicates(["id"]), "learned")
-    terms = telling_terms(learned)
-    number = {term: i for i, term in enumerate(terms)}
-    # Most words share no beginning with a telling term and need one look.
-    starts = {term.split("*")[0].rstrip("-")[:STEMS[0]] for term in terms}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = [], []
-            for text in batch["text"]:
-                n = Counter()
-                for word, times in Counter(_words(text.as_py())).items():
-                    if word[:STEMS[0]] in starts:
-                        for term in _terms(word):
-                            n[term] += times
-                here = {number[level]: times for term, times in n.items()
-                        for level in _levels(term, times) if level in number}
-                found.append(sorted(here))
-                counts.append([here[i] for i in found[-1]])
-            yield pa.RecordBatch.from_pydict({
-                "id": batch["id"], "terms": pa.array(found, pa.list_(pa.int64())),
-                "counts": pa.array(counts, pa.list_(pa.int64()))})
-
-    counted = cut_lineage(held.mapInArrow(
-        count, f"id {kind}, terms array<long>, counts array<long>"), "counted")
-    # One row per telling term, and one per example.
-    common = {r["term"]: r["count"] for r in counted.select(
-        F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    idf = np.array([np.log1p(counted.count() / common.get(i, 1)) for i in range(len(terms))])
-    rows = (counted.join(F.broadcast(learned.drop("text")), "id").dropDuplicates(["id"])
-            .orderBy("id").collect())
-    told = [r for r in rows if r["terms"]]
-    weights = (np.array([i for i, r in enumerate(told) for _ in r["terms"]], np.int64),
-               np.array([term for r in told for term in r["terms"]], np.int64),
-               np.concatenate([np.empty(0), *(
-                   _weighted(np.array(r["terms"]), np.array(r["counts"]), idf) for r in told)]))
-    untold = [r for r in rows if not r["terms"]]
-    stand = sum(r["stands_for"] for r in untold)
-    index = ExampleIndex(
-        [r["id"] for r in told], weights, np.array([r["toxic"] for r in told], float),
-        np.array([r["stands_for"] for r in told], float),
-        sum(r["stands_for"] * r["toxic"] for r in untold) / stand if terms and stand else 0.0)
+    terms = Terms(telling_terms(learned))
+
+    # The examples' words: bounded by their number, whatever the size of docs.
+    rows = _counted(learned, terms)
+    toxic = rows["toxic"].to_numpy().astype(float)
+    if len(set(toxic)) < 2:
+        rows, toxic = rows.slice(0, 0), toxic[:0]
+    stands_for = rows["stands_for"].to_numpy()
+    words = rows["terms"].combine_chunks().flatten().dictionary_encode()
+    number = {term: i for i, term in enumerate(words.dictionary.to_pylist())}
+    idf, rarest = _idf(held, terms, number)
+    which = words.indices.to_numpy()
+    weights = (1 + np.log(rows["counts"].combine_chunks().flatten().to_numpy())) * idf[which]
+    of = np.repeat(np.arange(len(rows)), [len(found) for found in rows["terms"]])
+    weights /= np.sqrt(np.bincount(of, weights ** 2, minlength=len(rows)))[of]
+    index = ExampleIndex(rows["id"].to_pylist(), (of, which, weights), toxic, stands_for,
+                         float(stands_for @ toxic / max(stands_for.sum(), 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = [], []
-            for which, n in zip(*(batch[c].to_pylist() for c in ("terms", "counts")), strict=True):
+            for text in batch["text"]:
+                found = terms.count(text.as_py())
                 at, cosines = np.empty(0, np.int64), np.empty(0)
-                if which:
-                    at, cosines = index.nearest(
-                        np.array(which), _weighted(np.array(which), np.array(n), idf), NEIGHBOURS)
+                if found and index.ids:
+                    here = np.array([number.get(term, -1) for term in found])
+                    weights = _weighted(np.array(list(found.values())),
+                                        np.where(here < 0, rarest, idf[here]))
+                    at, cosines = index.nearest(here[here >= 0], weights[here >= 0], NEIGHBOURS)
                 scores.append(index.score(at, cosines))
                 evidence.append([index.ids[i] for i in at[:3]])
             yield pa.RecordBatch.from_pydict({
                 "id": batch["id"], "score": pa.array(scores, pa.float64()),
                 "evidence": pa.array(evidence, pa.list_(batch.schema.field("id").type))})
 
-    return counted.mapInArrow(score, f"id {kind}, score double, evidence array<{kind}>").select(
+    return held.mapInArrow(score, f"id {kind}, score double, evidence array<{kind}>").select(
         F.col("id").alias(id_column), F.coalesce(held_out(F.col("id")), F.lit(False))
         .alias("held_out"), "score",
         F.when(F.col("score") >= REJECTED, 1).otherwise(0).alias("predicted"), "evidence")

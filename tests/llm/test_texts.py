@@ -113,6 +113,16 @@ def test_redaction_keeps_rows_and_columns(spark):
         (2, "clean", "other", None, "own"), (3, "[secret]", "other", None, "own")]
 
 
+def test_redaction_of_many_secrets_in_one_text(spark):
+    # Made-up secrets; a login inside an assignment overlaps it.
+    one = "\U0001f600 token=abcdef, ftp://me:token=abcdef@host secret: x1y2z3\n"
+    docs = table(spark, [one * n for n in (1, 127, 128, 129, 20_000)])
+    out = secret_scan.redacted(docs, work_dir(spark, "ledger"))
+    clean = "\U0001f600 [secret], ftp[secret]host [secret]\n"
+    assert [row[1] for row in out.orderBy("doc_id").collect()] == [
+        clean * n for n in (1, 127, 128, 129, 20_000)]
+
+
 def test_mixing_reaches_shared_targets(spark):
     sizes = {"a": 1000, "b": 4000, "c": 3000, None: 500}
     texts, sources = [], []
@@ -177,6 +187,15 @@ def test_the_pipeline_keeps_texts_that_overlap_less_on_five_words(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1]
 
 
+def test_the_pipeline_keeps_one_of_repeated_rows(spark):
+    docs = spark.createDataFrame(
+        [(1, "same row twice"), (1, "same row twice"), (2, "another"), (3, None), (3, None),
+         (None, "no id"), (None, "no id")], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, left.collect()), key=str) == [
+        (1, "same row twice"), (2, "another"), (3, None), (None, "no id"), (None, "no id")]
+
+
 def test_a_sketch_fills_and_agrees_as_sets_overlap():
 
     one = near_duplicates.sketch(np.array([7], np.uint64), 64)

@@ -154,17 +154,35 @@ def redacted(docs: DataFrame, ledger: str, id_column: str = "doc_id", text_colum
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """``text`` with every found span replaced by ``mark``; spans that touch
-    or overlap are replaced together."""
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(so_far: Column, s: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        fresh = F.concat(so_far["out"], between, F.lit(mark))
-        return F.struct(
-            F.greatest(so_far["at"], s["end"]).alias("at"),
-            F.when((s["start"] > so_far["at"]) | (so_far["at"] == 0), fresh)
-            .otherwise(so_far["out"]).alias("out"))
-
-    cut = F.aggregate(found, nothing, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(found) > 0, cut).otherwise(text)
+    or overlap are replaced together.
+
+    Spans are replaced block by block, each in its own part of the text, so
+    that the time grows with the text and not with its square.
+    """
+    def replaced(block: Column, begin: Column, end: Column) -> Column:
+        def within(part: Column) -> Column:
+            def step(so_far: Column, s: Column) -> Column:
+                between = F.substring(part, so_far["at"] - begin + 1, s["start"] - so_far["at"])
+                return F.struct(
+                    F.greatest(so_far["at"], s["end"]).alias("at"),
+                    F.when((s["start"] > so_far["at"]) | (so_far["at"] == 0),
+                           F.concat(so_far["out"], between, F.lit(mark)))
+                    .otherwise(so_far["out"]).alias("out"))
+
+            return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("out")), step,
+                               lambda done: done["out"])
+
+        return spans.once(F.substring(text, begin + 1, end - begin), within)
+
+    def ends(blocks: Column) -> Column:
+        """Where each block's part begins, and where the last one ends."""
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda so_far, block: F.array_append(
+            so_far, F.greatest(F.element_at(so_far, -1), F.array_max(block["end"]))))
+
+    def cut(blocks: Column) -> Column:
+        return spans.once(ends(blocks), lambda at: F.concat(
+            F.array_join(F.transform(blocks, lambda block, i: replaced(
+                block, F.get(at, i), F.get(at, i + 1))), ""),
+            F.substring(text, F.element_at(at, -1) + 1, F.length(text))))
+
+    return F.when(F.size(found) > 0, spans.once(spans.in_blocks(found), cut)).otherwise(text)

@@ -42,10 +42,6 @@ def find(text: Column, pattern: str, when: Column) -> Column:
         return F.aggregate(some, F.struct(start.alias("at"), none.alias("spans")), step,
                            lambda done: done["spans"])
 
-    def blocks(pieces: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")),
-                           lambda i: F.slice(pieces, i * BLOCK + 1, F.lit(BLOCK)))
-
     def length(block: Column) -> Column:
         return F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.coalesce(
             F.length(p["hit"]), F.lit(0)))
@@ -56,12 +52,18 @@ def find(text: Column, pattern: str, when: Column) -> Column:
             (so_far["at"] + length(block)).alias("at"),
             F.array_append(so_far["starts"], so_far["at"]).alias("starts")), lambda done: done["starts"])
 
-    found = _with(pieces, lambda p: F.when(F.size(p) <= BLOCK, placed(p, F.lit(0))).otherwise(
-        _with(blocks(p), lambda b: F.flatten(F.zip_with(b, starts(b), placed)))))
+    found = once(pieces, lambda p: F.when(F.size(p) <= BLOCK, placed(p, F.lit(0))).otherwise(
+        once(in_blocks(p), lambda b: F.flatten(F.zip_with(b, starts(b), placed)))))
     return F.when(when, found).otherwise(none)
 
 
-def _with(value: Column, of: Callable[[Column], Column]) -> Column:
+def in_blocks(items: Column) -> Column:
+    """A filled array as an array of arrays of up to ``BLOCK`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                       lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+
+
+def once(value: Column, of: Callable[[Column], Column]) -> Column:
     """``of`` a value that is computed only once."""
     return F.get(F.transform(F.array(value), of), 0)
 

@@ -273,7 +273,8 @@ def test_toxicity_without_documents_or_labels(spark):
         assert [(r.score, r.predicted) for r in toxicity.toxicity(docs, some).collect()] == [(0.0, 0)] * 2
 
 
-def test_the_block_index_finds_the_nearest_examples():
+def test_the_block_index_finds_the_nearest_examples(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
     random = np.random.default_rng(2)
     weights = random.random((500, 12)) * (random.random((500, 12)) < 0.3)
     index = toxicity.ExampleIndex(list(range(500)), weights, np.zeros(500), np.ones(500), 0.0)

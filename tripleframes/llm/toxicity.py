@@ -25,7 +25,9 @@ from tripleframes.session import cut_lineage
 EXAMPLES = 2_000  # at most, of each label
 NEIGHBOURS = 40
 REJECTED = 0.7
-BLOCK = 64
+# Examples in a block. Smaller blocks can be skipped more often, but looking at
+# them costs more than that saves.
+BLOCK = 1024
 # A term must be so many times likelier in one label, and be so far beyond
 # chance that few of a million terms get there without cause.
 MIN_RATIO, MIN_CHI_SQUARE = 4.0, 30.0
@@ -158,7 +160,8 @@ class ExampleIndex:
 
         rows = np.argsort(order)[rows]
         by_term = np.lexsort((rows, terms))
-        self.rows, self.values, terms = rows[by_term], values[by_term], terms[by_term]
+        self.rows, self.values = rows[by_term].astype(np.int32), values[by_term]
+        terms = terms[by_term]
         blocks = self.rows // BLOCK
         new = np.append(True, (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1]))
         self.starts = np.flatnonzero(new[:len(terms)])
@@ -176,7 +179,7 @@ class ExampleIndex:
         place = np.argsort(promising)[blocks]
         cosines, least = np.zeros(len(self.ids)), 0.0
         # More blocks at a time, the longer the search takes.
-        done, size = 0, 2
+        done, size = 0, 1
         while done < len(promising) and most[promising[done]] > max(0.0, least - 1e-12):
             here = (place >= done) & (place < done + size)
             starts, ends = self.starts[runs[here]], self.ends[runs[here]]

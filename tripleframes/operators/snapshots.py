@@ -14,51 +14,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleframes.operators.documents import values_by_field
 from tripleframes.schema import INDEX_FEATURES
 
 KEPT = "kept"
 NEW = "new"
 
 
-def snapshot_rows(snapshot: DataFrame) -> DataFrame:
-    """Flat ``(id, type, key, pos, value)`` of a snapshot, values in stored
-    order; a document without feature values gives one null row."""
-    f = snapshot.select(F.col("doc_id").alias("id"), F.col("doc_type").alias("type"),
-                        F.explode_outer("features").alias("f"))
-    vals = f.select("id", "type", F.col("f.name").alias("key"),
-                    F.posexplode_outer("f.values").alias("pos", "value")
-                    ).filter(F.col("pos").isNotNull())
-    docs = snapshot.select(F.col("doc_id").alias("id"), F.col("doc_type").alias("type"))
-    empty = docs.join(vals.select("id").distinct(), "id", "left_anti").select(
-        "id", "type", F.lit(None).cast("string").alias("key"),
-        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("value"))
-    return vals.select("id", "type", "key", F.col("pos").cast("int").alias("pos"), "value") \
-        .unionByName(empty)
+def snapshot_rows(snapshot: DataFrame, *more: str) -> DataFrame:
+    """Flat ``(id, type, key, pos, value)`` of a snapshot, and ``more`` of its
+    columns, values in stored order; a document without feature values gives one
+    null row."""
+    filled = F.filter("features", lambda f: F.coalesce(F.size(f["values"]), F.lit(0)) > 0)
+    return snapshot.select(
+        F.col("doc_id").alias("id"), F.col("doc_type").alias("type"), *more,
+        F.explode_outer(filled).alias("f")
+    ).select("id", "type", F.col("f.name").alias("key"), F.posexplode_outer("f.values").alias("pos", "value"),
+             *more)
 
 
 def documents_to_snapshot(documents: DataFrame) -> DataFrame:
-    """Snapshot rows from flat documents; features sorted by field name."""
-    per_key = (documents.filter(F.col("key").isNotNull())
-               .groupBy("id", "key")
-               .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_v"))
-               .select("id", F.struct(F.col("key").alias("name"),
-                                      F.transform("_v", lambda x: x["value"]).alias("values"))
-                       .alias("f")))
-    per_doc = per_key.groupBy("id").agg(F.sort_array(F.collect_list("f")).alias("features"))
-    types = documents.select("id", "type").distinct()
-    return types.join(per_doc, "id", "left").select(
+    """Snapshot rows from flat documents; features sorted by field name. With a
+    column ``n``, each row stands for that many copies of its value."""
+    feature = F.when(F.col("key").isNotNull(), F.struct(F.col("key").alias("name"), "values"))
+    return values_by_field(documents).groupBy("id", "type").agg(
+        F.sort_array(F.collect_list(feature)).alias("features")).select(
         F.col("id").alias("doc_id"), F.col("type").alias("doc_type"),
-        F.coalesce("features", F.array().cast(INDEX_FEATURES)).alias("features"),
+        F.col("features").cast(INDEX_FEATURES).alias("features"),
         F.current_timestamp().alias("indexed_at"))
 
 
+def kept_documents(old: DataFrame, new_documents: DataFrame) -> DataFrame:
+    """Documents of a snapshot whose id is not new, unchanged."""
+    new = new_documents.select(F.col("id").alias("doc_id")).distinct()
+    return old.join(new, "doc_id", "left_anti").select("doc_id", "doc_type", "features", "indexed_at")
+
+
 def upsert(old: DataFrame, new_documents: DataFrame) -> DataFrame:
     """Merged snapshot: every new document, plus old documents whose id is
     not new, unchanged. Applying the same new documents again gives the
     same snapshot."""
-    new_snap = documents_to_snapshot(new_documents)
-    kept = old.join(new_snap.select("doc_id"), "doc_id", "left_anti")
-    return new_snap.unionByName(kept.select(*new_snap.columns))
+    return documents_to_snapshot(new_documents).unionByName(kept_documents(old, new_documents))
 
 
 def with_origin(rows: DataFrame, new_documents: DataFrame) -> DataFrame:

@@ -515,30 +515,32 @@ def write_schema(spark: SparkSession, folder: str) -> DataFrame:
                          F.explode_outer("d.propertiesDefinition").alias("key", "datatype"))
 
 
-def _upsert_run(spark: SparkSession, folder: str, out: str | None):
-    """Fresh org_index documents, and the merged snapshot as written."""
+def _upsert_run(spark: SparkSession, folder: str, out: str | None) -> DataFrame:
+    """The merged snapshot as written, new and kept documents in folders of
+    their own, which give the column ``origin``."""
+    import os
     from tripleframes.operators import snapshots
-    fresh = _build(spark, folder, ORG_INDEX)[0].documents
+    fresh = _build(spark, folder, ORG_INDEX)[0].weighted
+    old = Tables(spark, folder)["indexed_documents"]
     out = out or work_dir(spark, "index_snapshot")
-    snapshots.upsert(Tables(spark, folder)["indexed_documents"], fresh) \
-        .write.mode("errorifexists").parquet(out)
-    return fresh, spark.read.parquet(out)
+    for origin, documents_of in ((snapshots.NEW, snapshots.documents_to_snapshot(fresh)),
+                                 (snapshots.KEPT, snapshots.kept_documents(old, fresh))):
+        documents_of.write.mode("errorifexists").parquet(os.path.join(out, f"origin={origin}"))
+    return spark.read.parquet(out)
 
 
 def upsert_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert org_index documents into the previous snapshot, written to a
     new location; ``(id, origin, type)`` per document of the result."""
-    from tripleframes.operators import snapshots
-    fresh, merged = _upsert_run(spark, folder, out)
-    return snapshots.upsert_summary(merged, fresh)
+    return _upsert_run(spark, folder, out).select(
+        F.col("doc_id").alias("id"), "origin", F.col("doc_type").alias("type"))
 
 
 def rebuild_upsert_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild org_index, upsert into the previous snapshot (written to a
     new location), and return the merged documents flat with their origin."""
     from tripleframes.operators import snapshots
-    fresh, merged = _upsert_run(spark, folder, out)
-    return snapshots.with_origin(snapshots.snapshot_rows(merged), fresh)
+    return snapshots.snapshot_rows(_upsert_run(spark, folder, out), "origin")
 
 
 def document_diff(spark: SparkSession, folder: str) -> DataFrame:

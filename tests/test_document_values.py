@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tripleframes.operators import documents, inference, snapshots
-from tripleframes.sinks import bulk
+from tripleframes.sinks import buckets, bulk
 
 FIELD = "http://kb.example.org/"
 
@@ -41,3 +41,16 @@ def test_documents_are_gathered_in_one_exchange(solutions, gathered):
     flat = gathered(documents.flat_documents(weighted))
     assert sorted(map(str, whole.drop("indexed_at").collect())) == sorted(
         map(str, flat.drop("indexed_at").collect()))
+
+
+def test_snapshots_are_compared_without_sorting_values(solutions):
+    new = documents.subject_documents(solutions)
+    found = snapshots.document_diff(snapshots.documents_to_snapshot(new), new)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("SortAggregate" in line and "pos#" in line.split("functions")[0]
+                   for line in plan.splitlines())
+    assert {(r.id, r.change) for r in found.collect()} == {("a", "unchanged"), ("b", "unchanged")}
+
+
+def test_a_bucket_holds_a_million_rows(spark):
+    assert buckets.bucket_count({"graph": spark.range(3_000_001)}) == 4

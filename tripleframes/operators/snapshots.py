@@ -90,9 +90,12 @@ def document_diff(old: DataFrame, new_documents: DataFrame) -> DataFrame:
     """``(id, change, old_type, new_type)``: added, removed, changed or
     unchanged, for every id in either side."""
     def side(rows: DataFrame, was: int) -> DataFrame:
-        return rows.select("id", "key", "pos", "value", F.lit(was).alias("was"),
-                           F.when(F.lit(was == 1), F.col("type")).alias("old_type"),
-                           F.when(F.lit(was == 0), F.col("type")).alias("new_type"))
+        values = rows.filter(F.col("key").isNotNull()).select("id", "key", "pos", "value")
+        # The type counts as a value without a key.
+        types = rows.select("id", "type").distinct().select(
+            "id", F.lit(None).cast("string").alias("key"), F.lit(0).alias("pos"),
+            F.col("type").alias("value"))
+        return values.unionByName(types).withColumn("was", F.lit(was))
 
     # A stored feature with no values is a key that rebuilt documents never
     # have; it counts as a value at a position of its own.
@@ -102,16 +105,17 @@ def document_diff(old: DataFrame, new_documents: DataFrame) -> DataFrame:
         "id", "type", F.col("f.name").alias("key"), F.lit(-1).alias("pos"),
         F.lit(None).cast("string").alias("value"))
     rows = side(snapshot_rows(old).unionByName(bare), 1).unionByName(side(new_documents, 0))
-    # Values on one side only leave a sum other than 0. Documents without
-    # values have one row with a null key, which says nothing about values.
+    # Values on one side only leave a sum other than 0. Only numbers are
+    # aggregated here, so that values are hashed and need no sort.
     values = rows.groupBy("id", "key", "pos", "value").agg(
         F.sum(2 * F.col("was") - 1).alias("surplus"), F.max("was").alias("in_old"),
-        F.min("was").alias("in_new"), F.max("old_type").alias("old_type"),
-        F.max("new_type").alias("new_type"))
-    differs = F.max((F.col("key").isNotNull() & (F.col("surplus") != 0)).cast("int")) == 1
+        F.min("was").alias("in_new"))
+    typed = F.col("key").isNull()
     change = (F.when(F.max("in_old") == 0, F.lit("added"))
               .when(F.min("in_new") == 1, F.lit("removed"))
-              .when(differs | ~F.max("old_type").eqNullSafe(F.max("new_type")), F.lit("changed"))
+              .when(F.max(F.col("surplus") != 0), F.lit("changed"))
               .otherwise(F.lit("unchanged")))
-    return values.groupBy("id").agg(change.alias("change"), F.max("old_type").alias("old_type"),
-                                    F.max("new_type").alias("new_type"))
+    return values.groupBy("id").agg(
+        change.alias("change"),
+        F.max(F.when(typed & (F.col("in_old") == 1), F.col("value"))).alias("old_type"),
+        F.max(F.when(typed & (F.col("in_new") == 0), F.col("value"))).alias("new_type"))

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 4_000_000
+# One task sorts a bucket, so this bounds its memory.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def bucket_count(tables: dict[str, DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from tripleframes.operators import documents, inference, snapshots
 from tripleframes.sinks import buckets, bulk
@@ -54,3 +57,22 @@ def test_snapshots_are_compared_without_sorting_values(solutions):
 
 def test_a_bucket_holds_a_million_rows(spark):
     assert buckets.bucket_count({"graph": spark.range(3_000_001)}) == 4
+
+
+# Made-up texts that JSON has to escape.
+def test_copies_and_special_characters_in_a_record(spark):
+    rows = [("a", "t", "k", 0, '"]\\ $1 ü\n[', 3), ("a", "t", "k", 3, None, 1), ("a", "t", 'x"]', 0, "", 1),
+            ("b}", "none", None, None, None, 1)]
+    docs = spark.createDataFrame(rows, "id string, type string, key string, pos long, value string, n long")
+    found = {r.id: json.loads(r.doc) for r in bulk.document_json(docs).collect()}
+    assert found == {
+        "a": {"id": "a", "type": "t", "features": {"k": ['"]\\ $1 ü\n['] * 3 + [None], 'x"]': [""]}},
+        "b}": {"id": "b}", "type": "none", "features": {}}}
+
+
+def test_a_record_holds_more_copies_than_would_fit_as_an_array(spark):
+    # As an array, these copies alone would take more than the 2 GB of a row.
+    docs = spark.createDataFrame([("a", "t", "k", 0, "v", 140_000_000)],
+                                 "id string, type string, key string, pos long, value string, n long")
+    size = bulk.document_json(docs).select(F.octet_length("doc")).first()[0]
+    assert size == len('{"id":"a","type":"t","features":{"k":[]}}') + 4 * 140_000_000 - 1

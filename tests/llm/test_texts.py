@@ -273,6 +273,10 @@ def test_toxicity_without_documents_or_labels(spark):
         assert [(r.score, r.predicted) for r in toxicity.toxicity(docs, some).collect()] == [(0.0, 0)] * 2
 
 
+def test_examples_of_both_labels_fit_into_one_block():
+    assert toxicity.BLOCK >= 2 * toxicity.EXAMPLES
+
+
 def test_the_block_index_finds_the_nearest_examples(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK", 64)
     random = np.random.default_rng(2)

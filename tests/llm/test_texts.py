@@ -8,6 +8,7 @@ import collections
 import hashlib
 import math
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripleframes.llm import mixing, near_duplicates, personal_data, secret_scan, toxicity
+from tripleframes.llm.tokens import kept
 from tripleframes.session import work_dir
 
 SCHEMA = "doc_id long, text string, TEXT string, source string, found string"
@@ -265,6 +267,26 @@ def test_toxicity_equals_comparing_with_every_example(spark):
             assert found[i].predicted == toxic[i % 240]
 
 
+def test_toxicity_frees_what_workers_keep_of_earlier_steps(spark, monkeypatch):
+    still_kept, score = spark.sparkContext.accumulator(0), toxicity.ExampleIndex.score
+
+    def watched(self, at, cosines):
+        still_kept.add(int("tripleframes_kept" in sys.modules))
+        return score(self, at, cosines)
+
+    def keep(batches):
+        kept("an encoder", list)
+        yield from batches
+
+    # So many short tasks that every idle worker gets one.
+    spark.range(0, 64, 1, 64).mapInArrow(keep, "id long").collect()
+    monkeypatch.setattr(toxicity.ExampleIndex, "score", watched)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    docs = table(spark, [f"one {'bad' if i % 2 else 'good'} word" for i in range(40)])
+    assert len(toxicity.toxicity(docs, labels).collect()) == 40
+    assert still_kept.value == 0
+
+
 def test_toxicity_without_documents_or_labels(spark):
     docs = table(spark, ["one text", None])
     labels = spark.createDataFrame([(0, 1), (None, 0), (1, None)], "doc_id long, toxic int")

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripleframes import vocab
 from tripleframes.functions.terms import flat_term, is_node, is_uri, term_of
 from tripleframes.operators import documents, patterns
+from tripleframes.operators.joins import bounded_broadcast, semi_join
 from tripleframes.plans.settings import JobSettings
 from tripleframes.plans.sources import job_solutions
 from tripleframes.schema import TERM, TERM_COLUMNS
@@ -43,9 +44,16 @@ def _same(a: DataFrame, b: DataFrame, columns: list[str]):
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in columns])
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    """The last change of each triple, in whatever order changes arrived."""
-    return changes.groupBy(*_STATEMENT.names).agg(F.max_by("op", "change_id").alias("op"))
+def _latest(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """The last change of each triple, in whatever order changes arrived: its
+    operation ``op``, that of the ``log`` alone (``earlier``), and whether the
+    ``batch`` has a change of it (``touched``)."""
+    both = log.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+    old = ~F.col("new")
+    return both.groupBy(*_STATEMENT.names).agg(
+        F.max_by("op", "change_id").alias("op"),
+        F.max_by(F.when(old, F.col("op")), F.when(old, F.col("change_id"))).alias("earlier"),
+        F.max("new").alias("touched"))
 
 
 class _Graphs:
@@ -58,20 +66,37 @@ class _Graphs:
         return self.tables[name]
 
 
-def _changed(base: DataFrame, latest: DataFrame, name: str) -> DataFrame:
-    """A graph table with the latest changes of its triples."""
+def _changed(base: DataFrame, latest: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """A graph table with the latest changes of its triples, and the triples that
+    the batch added to it or removed from it.
+
+    The table is compared with the changes once, and the result materialised, as
+    every step of a batch reads it."""
     flat = base.select("subject", "predicate", *flat_term())
-    own = latest.filter(F.col("graph_table") == name)
-    return flat.join(own, _same(flat, own, _TRIPLE), "left_anti").unionByName(
-        own.filter("op = 'add'").select(*_TRIPLE)).select(
-        "subject", "predicate", term_of().alias("object"))
+    own = latest.filter(F.col("graph_table") == name).drop("graph_table")
+    change = own.select(*(F.col(c).alias(f"_{c}") for c in _TRIPLE), "op", "earlier", "touched")
+    match = reduce(lambda x, y: x & y, [flat[c].eqNullSafe(change[f"_{c}"]) for c in _TRIPLE])
+
+    def compared(rows: DataFrame, given: bool) -> DataFrame:
+        now = F.coalesce(F.col("op") == "add", F.lit(True))
+        was = F.coalesce(F.col("earlier") == "add", F.lit(given))
+        return rows.select(*_TRIPLE, F.col("op").isNotNull().alias("known"), now.alias("now"),
+                           (F.coalesce("touched", F.lit(False)) & (now != was)).alias("changed"))
+
+    stored = cut_lineage(compared(flat.join(change, match, "left"), True), "graph")
+    found = stored.filter("known").select(*_TRIPLE)
+    other = cut_lineage(compared(own.join(found, _same(own, found, _TRIPLE), "left_anti"), False), "added")
+    rows = stored.unionByName(other)
+    triple = ["subject", "predicate", term_of().alias("object")]
+    return rows.filter("now").select(*triple), cut_lineage(
+        rows.filter("changed").select(*_TRIPLE).distinct().select(*triple), "effective")
 
 
 def _nodes(graph: DataFrame, effective: DataFrame, membership: str) -> DataFrame:
     """``(node)``: subjects whose triples changed and things that more or fewer
     links of members lead to."""
     joined_or_left = effective.filter((F.col("predicate") == membership) & is_uri()).select("subject")
-    edges = effective.unionByName(graph.join(joined_or_left, "subject", "left_semi")).filter(is_node())
+    edges = effective.unionByName(semi_join(graph, joined_or_left.distinct(), "subject")).filter(is_node())
     return effective.select(F.col("subject").alias("node")).union(edges.select("object.value")).distinct()
 
 
@@ -95,8 +120,9 @@ def affected(graphs: _Graphs, effective: dict[str, DataFrame], job: JobSettings)
 def _parts(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """The triples of ``nodes`` (column ``subject``), the links to them, and what
     tells whether the links come from members."""
+    nodes = bounded_broadcast(cut_lineage(nodes, "nodes"))
     own = graph.join(nodes, "subject", "left_semi")
-    to = graph.filter(is_node()).join(nodes.select(F.col("subject").alias("to")),
+    to = graph.filter(is_node()).join(nodes.withColumnRenamed("subject", "to"),
                                       F.col("object.value") == F.col("to"), "left_semi")
     classes = graph.filter(F.col("predicate").isin(*set(vocab.MEMBERSHIP_PREDICATE.values()))).join(
         to.select("subject").distinct(), "subject", "left_semi")
@@ -147,20 +173,11 @@ def start_incremental_documents(stream: DataFrame, tables: dict[str, DataFrame],
         here = cut_lineage(batch.filter(F.col("op").isin("add", "remove") & F.col("graph_table").isin(
             *GRAPH_TABLES)).select("graph_table", "subject", "predicate", *flat_term(), "change_id", "op"), "changes")
         log = ledger.read("changes", _LOGGED).filter(F.col("epoch") != epoch).drop("epoch")
-        before = cut_lineage(_latest(log), "before")
-        after = cut_lineage(_latest(log.unionByName(here)), "after")
-        old, new = (_Graphs({n: _changed(t, latest, n) for n, t in tables.items()}) for latest in (before, after))
-        touched = here.select(*_STATEMENT.names).distinct()
-        effective = {}
-        for name in tables:
-            own = touched.filter(F.col("graph_table") == name).drop("graph_table")
-            sides = []
-            for graphs in (old, new):
-                flat = graphs.graph_table(name).select("subject", "predicate", *flat_term())
-                sides.append(own.join(flat, _same(own, flat, _TRIPLE), "left_semi"))
-            # Present before or after, but not both.
-            effective[name] = cut_lineage(sides[0].union(sides[1]).groupBy(*_TRIPLE).count().filter(
-                "count = 1").select("subject", "predicate", term_of().alias("object")), "effective")
+        latest = cut_lineage(_latest(log, here), "latest")
+        graphs, effective = {}, {}
+        for name, table in tables.items():
+            graphs[name], effective[name] = _changed(table, latest, name)
+        new = _Graphs(graphs)
         subjects = cut_lineage(affected(new, effective, job), "affected")
         fresh = cut_lineage(build_documents(new, job, subjects), "fresh")
         gone = subjects.join(fresh.select(F.col("id").alias("subject")), "subject", "left_anti").select(
